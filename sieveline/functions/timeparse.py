@@ -24,41 +24,22 @@ EVENT_TIME_PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, EVENT_TIME_PATTERN, idx)
-
-
-def _int_or_zero(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
+_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+# One pattern with optional sections; fractions of 1-6 digits are accepted and
+# the resolver is strict, so impossible dates and clock times give null.
+_PARSE_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]XXX"
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Return a ``timestamp`` column parsed from ``text``, or null when invalid.
 
-    The result is an absolute instant; the session time zone only affects how
-    it is displayed, never which instant is produced.
+    The shape is checked first, so lenient spellings never reach the parser;
+    text without a zone is read as UTC whatever the session time zone is.
     """
     text = F.col(text) if isinstance(text, str) else text
-    matches = text.rlike(EVENT_TIME_PATTERN)
-    year = _group(text, 1).cast("int")
-    month = _group(text, 2).cast("int")
-    day = _group(text, 3).cast("int")
-    hour = _int_or_zero(_group(text, 4))
-    minute = _int_or_zero(_group(text, 5))
-    second = _int_or_zero(_group(text, 6))
-    fraction = _group(text, 7)
-    micros = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(fraction, 6, "0").cast("int")
-    )
-    sign = F.when(_group(text, 9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = _int_or_zero(_group(text, 10))
-    off_m = _int_or_zero(_group(text, 11))
-    offset_us = (sign * (off_h * 60 + off_m)).cast("bigint") * F.lit(60_000_000)
-    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59) & (off_h <= 23) & (off_m <= 59)
-    # Whole seconds through the calendar check, then exact integer microseconds.
-    local = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    utc = F.timestamp_micros(F.unix_micros(local) + micros.cast("bigint") - offset_us)
-    return F.when(matches & valid_clock, utc)
+    spaced = F.translate(text, "T", " ")
+    zoned = F.when(spaced.rlike(_ZONE_PATTERN), spaced).otherwise(F.concat(spaced, F.lit("Z")))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))
 
 
 def truncate_to_millis(ts: Column | str) -> Column:

@@ -109,10 +109,13 @@ def rolling_aggregates(
     rows = rows.repartition("__key", "__day")
 
     own = F.col("__role") == 0
+    rows = rows.withColumns({f"__b{i}": F.floor(F.col("__pos") / F.lit(n)) for i, n in enumerate(frames)})
+    # All window expressions go into one projection so Catalyst plans one Window
+    # operator (and one sort) per distinct (partition, order) specification.
+    parts: dict[str, Column] = {}
     results: dict[str, Column] = {}
     for i, n in enumerate(frames):
         blk = f"__b{i}"
-        rows = rows.withColumn(blk, F.floor(F.col("__pos") / F.lit(n)))
         prefix = Window.partitionBy("__key", "__day", blk).orderBy("__pos").rangeBetween(Window.unboundedPreceding, -1)
         suffix = (
             Window.partitionBy("__key", "__day", blk)
@@ -124,38 +127,43 @@ def rolling_aggregates(
             x = F.col(vname[a.column])
             xb = F.when(own, x)
             xa = F.when(shifted, x)
-            cb = F.count(xb).over(prefix)
-            ca = F.count(xa).over(suffix)
             tmp = f"__{a.name}"
+            parts[tmp + "_nb"] = F.count(xb).over(prefix)
+            parts[tmp + "_na"] = F.count(xa).over(suffix)
+            n_all = F.col(tmp + "_na") + F.col(tmp + "_nb")
             if a.func == "count":
-                rows = rows.withColumn(tmp + "_n", (ca + cb).cast("bigint"))
-                results[a.name] = F.col(tmp + "_n")
+                results[a.name] = n_all.cast("bigint")
             elif a.func == "max":
-                rows = rows.withColumn(tmp + "_b", F.max(xb).over(prefix)).withColumn(
-                    tmp + "_a", F.max(xa).over(suffix)
-                )
+                parts[tmp + "_b"] = F.max(xb).over(prefix)
+                parts[tmp + "_a"] = F.max(xa).over(suffix)
                 results[a.name] = F.greatest(F.col(tmp + "_a"), F.col(tmp + "_b"))
             elif a.func == "avg":
-                rows = (
-                    rows.withColumn(tmp + "_sb", F.sum(xb).over(prefix))
-                    .withColumn(tmp + "_sa", F.sum(xa).over(suffix))
-                    .withColumn(tmp + "_n", ca + cb)
-                )
+                parts[tmp + "_sb"] = F.sum(xb).over(prefix)
+                parts[tmp + "_sa"] = F.sum(xa).over(suffix)
                 total = F.coalesce(F.col(tmp + "_sa"), F.lit(0.0)) + F.coalesce(F.col(tmp + "_sb"), F.lit(0.0))
-                results[a.name] = F.when(F.col(tmp + "_n") > 0, total / F.col(tmp + "_n"))
+                results[a.name] = F.when(n_all > 0, total / n_all)
             else:  # stddev_samp
-                rows = (
-                    rows.withColumn(tmp + "_nb", cb)
-                    .withColumn(tmp + "_na", ca)
-                    .withColumn(tmp + "_mb", F.avg(xb).over(prefix))
-                    .withColumn(tmp + "_ma", F.avg(xa).over(suffix))
-                    .withColumn(tmp + "_vb", F.var_pop(xb).over(prefix))
-                    .withColumn(tmp + "_va", F.var_pop(xa).over(suffix))
-                )
+                parts[tmp + "_mb"] = F.avg(xb).over(prefix)
+                parts[tmp + "_ma"] = F.avg(xa).over(suffix)
+                parts[tmp + "_vb"] = F.var_pop(xb).over(prefix)
+                parts[tmp + "_va"] = F.var_pop(xa).over(suffix)
                 results[a.name] = _merged_stddev(tmp)
+    rows = rows.select("*", *[c.alias(name) for name, c in parts.items()])
     out = rows.where(own)
     if collapse:
-        out = out.withColumn("__t", F.col(f"__out.{time}")).dropDuplicates(["__key", "__day", "__t"])
+        if keep:
+            raise ValueError("collapse returns only the key, the time and the aggregates")
+        # Fixed-width payload, so the collapse is a hash aggregate inside the
+        # existing (key, day) partitioning: no sort and no shuffle.
+        keyed = out.select(
+            F.col("__key").alias(key),
+            "__day",
+            F.col(f"__out.{time}").alias(time),
+            *[results[a.name].alias(a.name) for a in aggregates],
+        )
+        return keyed.groupBy(key, "__day", time).agg(
+            *[F.first(a.name).alias(a.name) for a in aggregates]
+        ).drop("__day")
     return out.select("__out.*", *[results[a.name].alias(a.name) for a in aggregates])
 
 
