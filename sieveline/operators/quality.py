@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sieveline.functions.rules import Rule, all_pass
+from sieveline.functions.rules import Rule
 from sieveline.functions.timeparse import parse_event_time
 
 QUARANTINED = "quarantined"
+RULE_RESULTS = "__rule_results"
 
 
 def parse_times(df: DataFrame, time_columns: Sequence[str]) -> DataFrame:
@@ -23,9 +24,26 @@ def parse_times(df: DataFrame, time_columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: parse_event_time(c) for c in time_columns})
 
 
+def with_rule_results(df: DataFrame, rules: Sequence[Rule], flag: str = QUARANTINED) -> DataFrame:
+    """Add every rule's result as one boolean array, and ``flag`` when any is false.
+
+    Each rule is evaluated once per row; the flag and any per-rule counts read
+    the array, so the rule expressions are never copied into later operators.
+    """
+    checked = df.withColumn(RULE_RESULTS, F.array(*[r.predicate() for r in rules]))
+    return checked.withColumn(flag, F.array_contains(F.col(RULE_RESULTS), False))
+
+
+def rule_count_columns(rules: Sequence[Rule]) -> list[Column]:
+    """Row count and per-rule pass counts read from the rule-result array."""
+    return [F.count(F.lit(1)).alias("__rows")] + [
+        F.count_if(F.col(RULE_RESULTS)[i]).alias(r.name) for i, r in enumerate(rules)
+    ]
+
+
 def flag_quarantine(df: DataFrame, rules: Sequence[Rule], flag: str = QUARANTINED) -> DataFrame:
     """Add ``flag``: true when any rule fails (a null rule result is a failure)."""
-    return df.withColumn(flag, ~all_pass(rules))
+    return with_rule_results(df, rules, flag).drop(RULE_RESULTS)
 
 
 def validate(

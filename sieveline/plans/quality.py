@@ -26,11 +26,7 @@ def write_validated(
 ) -> DataFrame:
     """Write clean and quarantine tables plus per-rule counts; return the flagged rows."""
     obs = Observation(f"rules_{feed}")
-    observed = flagged.observe(
-        obs,
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(r.predicate()).alias(r.name) for r in rules],
-    )
+    observed = flagged.observe(obs, *quality.rule_count_columns(rules)).drop(quality.RULE_RESULTS)
     table = os.path.join(folder, "flagged")
     observed.write.mode("overwrite").partitionBy(quality.QUARANTINED).parquet(table)
     counts = obs.get
@@ -40,19 +36,23 @@ def write_validated(
         "feed string, rule string, passed bigint, failed bigint",
     )
     metrics.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "rule_counts"))
-    return spark.read.schema(flagged.schema).parquet(table)
+    return spark.read.schema(observed.schema).parquet(table)
 
 
 def silver_inspections_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inspection row with its parsed time and quarantine flag; clean and quarantine tables written."""
-    flagged = common.validated_inspections(spark, data_dir)
+    flagged = quality.with_rule_results(
+        quality.parse_times(common.inspections(spark, data_dir), (P.INSPECTION_TIME,)), common.INSPECTION_RULES
+    )
     folder = common.workspace(spark, data_dir, "silver", "inspections")
     return write_validated(spark, flagged, common.INSPECTION_RULES, "inspections", folder)
 
 
 def silver_labels_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label row with its parsed time and quarantine flag; clean and quarantine tables written."""
-    flagged = common.validated_labels(spark, data_dir)
+    flagged = quality.with_rule_results(
+        quality.parse_times(common.labels(spark, data_dir), (P.LABEL_TIME,)), common.LABEL_RULES
+    )
     folder = common.workspace(spark, data_dir, "silver", "labels")
     return write_validated(spark, flagged, common.LABEL_RULES, "labels", folder)
 
