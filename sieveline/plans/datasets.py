@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sieveline import presets as P
-from sieveline.operators import joins, profiles, snapshots, splits
+from sieveline.operators import joins, profiles, quality, snapshots, splits
 from sieveline.plans import common, events, features
 
 FEATURES = features.FEATURE_COLUMNS
@@ -45,16 +45,18 @@ def joined_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return spine, point_in_time_rows(spine, feature_table)
 
 
-def build_training_set(spark: SparkSession, data_dir: str, root: str) -> int:
-    """Publish the next training-set version with its profiles; returns the version.
+def publish_training_set(
+    spark: SparkSession, spine: DataFrame, feature_table: DataFrame, root: str, info: dict[str, str]
+) -> int:
+    """Point-in-time join ``spine`` with ``feature_table`` and publish the labelled rows as the next version.
 
     Null counts, row counts and label balance of the joined rows are observed
-    while the snapshot is written, so the checks cost no extra pass.
+    while the snapshot is written, so the checks cost no extra pass; they are
+    saved beside the version. Returns the version.
     """
     spine_obs = Observation("spine_rows")
     joined_obs = Observation("joined_profile")
-    spine = events.gold_defect_spine(spark, data_dir).observe(spine_obs, F.count(F.lit(1)).alias("rows"))
-    feature_table = features.gold_machine_aggregations(spark, data_dir)
+    spine = spine.observe(spine_obs, F.count(F.lit(1)).alias("rows"))
     joined = point_in_time_rows(spine, feature_table).observe(
         joined_obs,
         F.count(F.lit(1)).alias("__rows"),
@@ -65,16 +67,7 @@ def build_training_set(spark: SparkSession, data_dir: str, root: str) -> int:
     )
     rows = labelled_rows(joined).sortWithinPartitions(P.INSPECTION_TIME)
     version = snapshots.publish(
-        spark,
-        root,
-        rows,
-        time_column=P.INSPECTION_TIME,
-        feature_count=len(TRAINING_COLUMNS) - 4,
-        info={
-            "spine_table": events.spine_table(spark, data_dir),
-            "feature_table": features.feature_table_path(spark, data_dir),
-            "label_column": P.LABEL,
-        },
+        spark, root, rows, time_column=P.INSPECTION_TIME, feature_count=len(TRAINING_COLUMNS) - 4, info=info
     )
     stats = joined_obs.get
     n = int(stats["__rows"])
@@ -94,6 +87,29 @@ def build_training_set(spark: SparkSession, data_dir: str, root: str) -> int:
     return version
 
 
+def training_set_from_feeds(
+    spark: SparkSession, inspections: DataFrame, labels: DataFrame, root: str, feature_path: str
+) -> int:
+    """Validate and join raw feed rows, build their features and publish the next training-set version."""
+    joined = events.join_events(
+        quality.clean_rows(common.flag_inspections(inspections)), quality.clean_rows(common.flag_labels(labels))
+    )
+    feature_table = features.write_feature_table(spark, joined, feature_path)
+    info = {"spine_table": "derived from the given feeds", "feature_table": feature_path, "label_column": P.LABEL}
+    return publish_training_set(spark, events.spine_of(joined), feature_table, root, info)
+
+
+def build_training_set(spark: SparkSession, data_dir: str, root: str) -> int:
+    """Publish the next training-set version built from the feeds in ``data_dir``."""
+    info = {
+        "spine_table": events.spine_table(spark, data_dir),
+        "feature_table": features.feature_table_path(spark, data_dir),
+        "label_column": P.LABEL,
+    }
+    spine = events.gold_defect_spine(spark, data_dir)
+    return publish_training_set(spark, spine, features.gold_machine_aggregations(spark, data_dir), root, info)
+
+
 def training_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a new training-set version and return its rows."""
     root = training_root(spark, data_dir)
