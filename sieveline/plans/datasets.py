@@ -217,3 +217,52 @@ def class_weights(spark: SparkSession, data_dir: str, mode: str = "train") -> Da
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts and percentages within each fixed split."""
     return profiles.label_balance(temporal_split_fixed(spark, data_dir), P.LABEL, by=("split",))
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly, with
+# DuckDB's own as-of join over the brute-force feature table.
+_FEATURE_LIST = ", ".join(f"f.{c}" for c in FEATURES)
+POINT_IN_TIME_SQL = (
+    f"SELECT s.*, {_FEATURE_LIST} FROM ({events.GOLD_DEFECT_SPINE_SQL}) s "
+    f"ASOF LEFT JOIN ({features.MACHINE_FEATURES_SQL}) f "
+    "ON s.machine_id = f.machine_id AND s.timestamp >= f.timestamp"
+)
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS null_count FROM ({POINT_IN_TIME_SQL})"
+    for c in (*P.SPINE_COLUMNS, *FEATURES)
+)
+ROW_COUNT_RECONCILIATION_SQL = (
+    f"SELECT a.n AS spine_rows, b.n AS joined_rows, a.n = b.n AS ok FROM "
+    f"(SELECT count(*) AS n FROM ({events.GOLD_DEFECT_SPINE_SQL})) a, (SELECT count(*) AS n FROM ({POINT_IN_TIME_SQL})) b"
+)
+CLASS_BALANCE_SQL = (
+    "SELECT is_defective, count(*) AS n_rows, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct "
+    f"FROM ({POINT_IN_TIME_SQL}) GROUP BY is_defective ORDER BY is_defective NULLS FIRST"
+)
+TRAINING_DATASET_BUILD_SQL = (
+    f"SELECT {', '.join(TRAINING_COLUMNS)} FROM ({POINT_IN_TIME_SQL}) WHERE is_defective IS NOT NULL"
+)
+TEMPORAL_SPLIT_FIXED_SQL = (
+    "SELECT *, CASE WHEN timestamp < TIMESTAMP '2023-01-01' THEN 'train' "
+    "WHEN timestamp < TIMESTAMP '2024-01-01' THEN 'validation' ELSE 'test' END AS split "
+    f"FROM ({TRAINING_DATASET_BUILD_SQL}) WHERE timestamp >= TIMESTAMP '2019-12-31'"
+)
+SPLIT_SUMMARY_SQL = (
+    "SELECT p.split, p.period_start, CASE WHEN p.split = 'test' THEN m.max_date ELSE p.period_end END AS period_end, "
+    "coalesce(c.n, 0) AS n_rows, m.max_date FROM (VALUES ('train', DATE '2019-12-31', DATE '2022-12-31'), "
+    "('validation', DATE '2023-01-01', DATE '2023-12-31'), ('test', DATE '2024-01-01', NULL)) p(split, period_start, period_end) "
+    f"LEFT JOIN (SELECT split, count(*) AS n FROM ({TEMPORAL_SPLIT_FIXED_SQL}) GROUP BY split) c ON p.split = c.split "
+    f"CROSS JOIN (SELECT CAST(max(timestamp) AS DATE) AS max_date FROM ({TEMPORAL_SPLIT_FIXED_SQL})) m"
+)
+TRAINING_MODE_UNION_SQL = f"SELECT * FROM ({TEMPORAL_SPLIT_FIXED_SQL}) WHERE split = 'train'"
+CLASS_WEIGHTS_SQL = (
+    "SELECT t.*, CASE WHEN t.is_defective = 1 THEN (CASE WHEN w.pos > 0 THEN w.n / (2.0 * w.pos) ELSE 1.0 END) "
+    "ELSE (CASE WHEN w.n - w.pos > 0 THEN w.n / (2.0 * (w.n - w.pos)) ELSE 1.0 END) END AS class_weight "
+    f"FROM ({TRAINING_MODE_UNION_SQL}) t, (SELECT count(*) AS n, count_if(is_defective = 1) AS pos "
+    f"FROM ({TRAINING_MODE_UNION_SQL})) w"
+)
+SPLIT_CLASS_BALANCE_SQL = (
+    "SELECT split, is_defective, count(*) AS n_rows, "
+    "round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY split), 2) AS pct "
+    f"FROM ({TEMPORAL_SPLIT_FIXED_SQL}) GROUP BY split, is_defective"
+)

@@ -152,3 +152,80 @@ def champion_challenger_decision(spark: SparkSession, data_dir: str) -> DataFram
     if challenger is None:
         raise ValueError("no challenger is registered")
     return compare_versions(scored_outcomes(spark, data_dir), champion, challenger)
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly, with
+# ordered windows over every distinct score and lag() for the previous point.
+SCORED_OUTCOMES_SQL = (
+    "SELECT s.score_id, s.unit_id, s.model_version, s.prob_defective, s.prediction, s.inference_timestamp, "
+    f"l.is_defective, l.label_available_date FROM score_log s JOIN ({common.CLEAN_LABELS_SQL}) l "
+    "ON s.unit_id = l.unit_id AND l.label_available_date > s.inference_timestamp "
+    f"AND l.label_available_date <= s.inference_timestamp + INTERVAL {P.JOIN_HORIZON_DAYS} DAY "
+    "WHERE s.prob_defective IS NOT NULL"
+)
+_POINTS_SQL = (
+    "SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY model_version) AS np, "
+    "sum(neg) OVER (PARTITION BY model_version) AS nn FROM (SELECT model_version, prob_defective AS threshold, "
+    f"count_if(is_defective = 1) AS pos, count_if(is_defective = 0) AS neg FROM ({SCORED_OUTCOMES_SQL}) GROUP BY ALL) "
+    "WINDOW w AS (PARTITION BY model_version ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+)
+AUC_ROC_SQL = (
+    "SELECT model_version, any_value(np + nn) AS n_rows, any_value(np) AS n_positive, "
+    "CASE WHEN any_value(np) > 0 AND any_value(nn) > 0 THEN "
+    "sum((fp - coalesce(lag_fp, 0)) * (tp + coalesce(lag_tp, 0)) / 2.0) / (any_value(np) * any_value(nn)) END AS auc_roc "
+    "FROM (SELECT *, lag(tp) OVER w AS lag_tp, lag(fp) OVER w AS lag_fp FROM "
+    f"({_POINTS_SQL}) WINDOW w AS (PARTITION BY model_version ORDER BY threshold DESC)) GROUP BY model_version"
+)
+AUC_PR_SQL = (
+    "SELECT model_version, any_value(np + nn) AS n_rows, any_value(np) AS n_positive, "
+    "CASE WHEN any_value(np) > 0 THEN sum((recall - coalesce(lag_recall, 0)) * (prec + coalesce(lag_prec, prec)) / 2.0) END AS auc_pr "
+    "FROM (SELECT *, lag(recall) OVER w AS lag_recall, lag(prec) OVER w AS lag_prec FROM "
+    f"(SELECT *, tp / np AS recall, tp / (tp + fp) AS prec FROM ({_POINTS_SQL})) "
+    "WINDOW w AS (PARTITION BY model_version ORDER BY threshold DESC)) GROUP BY model_version"
+)
+ROC_CURVE_SQL = (
+    "SELECT model_version, threshold, tp, fp, CASE WHEN nn > 0 THEN fp / nn END AS fpr, "
+    f"CASE WHEN np > 0 THEN tp / np END AS tpr FROM ({_POINTS_SQL})"
+)
+PR_CURVE_SQL = (
+    "SELECT model_version, threshold, tp, fp, tp / (tp + fp) AS precision, CASE WHEN np > 0 THEN tp / np END AS recall, "
+    f"np / (np + nn) AS prevalence FROM ({_POINTS_SQL})"
+)
+_COUNTS_SQL = (
+    "SELECT model_version, count_if(is_defective = 0 AND prediction = 0) AS tn, count_if(is_defective = 0 AND prediction = 1) AS fp, "
+    "count_if(is_defective = 1 AND prediction = 0) AS fn, count_if(is_defective = 1 AND prediction = 1) AS tp "
+    f"FROM ({SCORED_OUTCOMES_SQL}) GROUP BY model_version"
+)
+CONFUSION_MATRIX_SQL = (
+    "SELECT model_version, actual, predicted, n AS n_rows, CASE WHEN sum(n) OVER (PARTITION BY model_version, actual) > 0 "
+    "THEN n / sum(n) OVER (PARTITION BY model_version, actual) END AS share_of_actual FROM ("
+    "SELECT model_version, 0 AS actual, 0 AS predicted, tn AS n FROM c UNION ALL SELECT model_version, 0, 1, fp FROM c "
+    "UNION ALL SELECT model_version, 1, 0, fn FROM c UNION ALL SELECT model_version, 1, 1, tp FROM c)"
+)
+CONFUSION_MATRIX_SQL = f"WITH c AS ({_COUNTS_SQL}) " + CONFUSION_MATRIX_SQL
+WEIGHTED_METRICS_SQL = (
+    "WITH c AS (" + _COUNTS_SQL + "), m AS (SELECT model_version, tn + fp + fn + tp AS n, tn + fp AS s0, fn + tp AS s1, "
+    "CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0, "
+    "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1, "
+    "(tn + tp) / (tn + fp + fn + tp) AS accuracy FROM c) "
+    "SELECT model_version, n AS n_rows, accuracy, "
+    "(s0 * CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END + s1 * CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END) / n AS weighted_f1, "
+    "(s0 * p0 + s1 * p1) / n AS weighted_precision, (s0 * r0 + s1 * r1) / n AS weighted_recall FROM m"
+)
+CALIBRATION_CURVE_SQL = (
+    "SELECT model_version, CAST(CASE " + " ".join(f"WHEN prob_defective <= {k / 10} THEN {k - 1}" for k in range(1, 10))
+    + " ELSE 9 END AS INTEGER) AS bin, count(*) AS n_rows, avg(prob_defective) AS mean_predicted, "
+    f"avg(CASE WHEN is_defective = 1 THEN 1.0 ELSE 0.0 END) AS fraction_positive FROM ({SCORED_OUTCOMES_SQL}) GROUP BY ALL"
+)
+THRESHOLD_SWEEP_SQL = (
+    "SELECT model_version, t AS threshold, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision, "
+    "CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall, "
+    "CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM ("
+    "SELECT model_version, t, count_if(prob_defective >= t AND is_defective = 1) AS tp, "
+    "count_if(prob_defective >= t AND is_defective = 0) AS fp, count_if(prob_defective < t AND is_defective = 1) AS fn "
+    f"FROM ({SCORED_OUTCOMES_SQL}) CROSS JOIN (SELECT i / 100 AS t FROM range(1, 100) r(i)) GROUP BY model_version, t)"
+)
+BEST_THRESHOLD_SQL = (
+    f"SELECT model_version, threshold, f1, precision, recall FROM ({THRESHOLD_SWEEP_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY f1 DESC, threshold) = 1"
+)

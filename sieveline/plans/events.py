@@ -115,3 +115,36 @@ def events_table(spark: SparkSession, data_dir: str) -> str:
 
 def spine_table(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(common.workspace(spark, data_dir, "gold"), "spine")
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+SILVER_EVENTS_JOIN_SQL = common.JOINED_EVENTS_SQL
+
+_INSPECTION_LIST = ", ".join(P.INSPECTION_COLUMNS)
+DELAYED_LABEL_JOIN_FIRST_SQL = (
+    f"SELECT {_INSPECTION_LIST}, is_defective, label_available_date FROM ("
+    f"SELECT i.*, l.is_defective, l.label_available_date, row_number() OVER (PARTITION BY i.__rid "
+    "ORDER BY l.label_available_date NULLS LAST, l.is_defective DESC NULLS LAST) AS __rn "
+    f"FROM (SELECT row_number() OVER () AS __rid, * FROM ({common.CLEAN_INSPECTIONS_SQL})) i "
+    f"LEFT JOIN ({common.CLEAN_LABELS_SQL}) l ON i.unit_id = l.unit_id "
+    "AND l.label_available_date > i.timestamp "
+    f"AND l.label_available_date <= i.timestamp + INTERVAL {P.JOIN_HORIZON_DAYS} DAY) WHERE __rn = 1"
+)
+
+LABEL_DELAY_PROFILE_SQL = (
+    "SELECT delay_days, count(*) AS n_pairs, "
+    f"count_if(delay_us > 0 AND delay_us <= {P.JOIN_HORIZON_DAYS} * {DAY_US}) AS n_matched FROM ("
+    f"SELECT epoch_us(l.label_available_date) - epoch_us(i.timestamp) AS delay_us, "
+    f"CAST(floor((epoch_us(l.label_available_date) - epoch_us(i.timestamp)) / {DAY_US}) AS BIGINT) AS delay_days "
+    f"FROM ({common.CLEAN_INSPECTIONS_SQL}) i LEFT JOIN ({common.CLEAN_LABELS_SQL}) l ON i.unit_id = l.unit_id) "
+    "GROUP BY delay_days"
+)
+
+GOLD_DEFECT_SPINE_SQL = (
+    "SELECT "
+    + ", ".join(
+        "date_trunc('millisecond', label_available_date) AS label_available_date" if c == P.LABEL_TIME else c
+        for c in P.SPINE_COLUMNS
+    )
+    + f" FROM ({common.JOINED_EVENTS_SQL})"
+)

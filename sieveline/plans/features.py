@@ -138,3 +138,19 @@ MACHINE_FEATURES_SQL = (
     + ", ".join(f"{_window_sql(a.func, a.column, a.frame_ms)} AS {a.name}" for a in MACHINE_AGGREGATES)
     + f" FROM ({common.JOINED_EVENTS_SQL}))"
 )
+
+FEATURE_ROWS_SQL = (
+    "SELECT machine_id, timestamp, "
+    + ", ".join(f"{_window_sql(a.func, a.column, a.frame_ms)} AS {a.name}" for a in MACHINE_AGGREGATES)
+    + f" FROM ({common.JOINED_EVENTS_SQL})"
+)
+FEATURE_KEY_AUDIT_SQL = (
+    "SELECT sum(n) AS n_rows, count(*) AS n_keys, coalesce(sum(n) FILTER (WHERE machine_id IS NULL OR timestamp IS NULL), 0) "
+    "AS n_null_keys, count_if(n > 1) AS n_repeated_keys, count_if(d > 1) AS n_conflicting_keys FROM ("
+    "SELECT machine_id, timestamp, count(*) AS n, count(DISTINCT ("
+    + ", ".join(a.name for a in MACHINE_AGGREGATES)
+    + f")) AS d FROM ({FEATURE_ROWS_SQL}) GROUP BY machine_id, timestamp)"
+)
+ONLINE_FEATURE_REFRESH_SQL = (
+    f"SELECT * FROM ({MACHINE_FEATURES_SQL}) QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY timestamp DESC) = 1"
+)

@@ -73,3 +73,32 @@ def quarantine_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         flagged,
         {"day": F.to_date(F.col(P.INSPECTION_TIME)), "line_id": F.col("line_id")},
     )
+
+
+# Reference SQL (DuckDB) for the tests: the same results stated directly.
+SILVER_INSPECTIONS_VALIDATE_SQL = common.VALIDATED_INSPECTIONS_SQL
+SILVER_LABELS_VALIDATE_SQL = common.VALIDATED_LABELS_SQL
+
+
+def _rule_counts_sql(feed: str, rules: dict[str, str], source: str) -> str:
+    checks = ", ".join(f"({expr}) AS {name}" for name, expr in rules.items())
+    parts = [
+        f"SELECT '{feed}' AS feed, '{name}' AS rule, count_if({name}) AS passed, count_if(NOT {name}) AS failed FROM c"
+        for name in rules
+    ]
+    return f"(WITH c AS (SELECT {checks} FROM ({source})) " + " UNION ALL ".join(parts) + ")"
+
+
+EXPECTATION_METRICS_SQL = (
+    "SELECT * FROM "
+    + _rule_counts_sql(
+        "inspections", common.inspection_rules_sql(), common.VALIDATED_INSPECTIONS_SQL
+    )
+    + " UNION ALL SELECT * FROM "
+    + _rule_counts_sql("labels", common.label_rules_sql(), common.VALIDATED_LABELS_SQL)
+)
+
+QUARANTINE_RATE_DAILY_SQL = (
+    "SELECT CAST(timestamp AS DATE) AS day, line_id, count(*) AS n_rows, count_if(quarantined) AS n_quarantined, "
+    f"count_if(quarantined) / count(*) AS quarantine_share FROM ({common.VALIDATED_INSPECTIONS_SQL}) GROUP BY ALL"
+)
