@@ -133,7 +133,7 @@ DELAYED_LABEL_JOIN_FIRST_SQL = (
 
 LABEL_DELAY_PROFILE_SQL = (
     "SELECT delay_days, count(*) AS n_pairs, "
-    f"count_if(delay_us > 0 AND delay_us <= {P.JOIN_HORIZON_DAYS} * {DAY_US}) AS n_matched FROM ("
+    f"count(*) FILTER (WHERE delay_us > 0 AND delay_us <= {P.JOIN_HORIZON_DAYS} * {DAY_US}) AS n_matched FROM ("
     f"SELECT epoch_us(l.label_available_date) - epoch_us(i.timestamp) AS delay_us, "
     f"CAST(floor((epoch_us(l.label_available_date) - epoch_us(i.timestamp)) / {DAY_US}) AS BIGINT) AS delay_days "
     f"FROM ({common.CLEAN_INSPECTIONS_SQL}) i LEFT JOIN ({common.CLEAN_LABELS_SQL}) l ON i.unit_id = l.unit_id) "

@@ -11,9 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep join state in RocksDB (off-heap, spills to local disk) unless a provider was chosen.
+
+    The join holds about two horizons of inspections per key; on the JVM heap
+    that state would grow with the data. The provider is recorded in the
+    checkpoint on the first run.
+    """
+    if spark.conf.get(PROVIDER, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(PROVIDER, ROCKSDB_PROVIDER)
+
 
 def delayed_label_join_stream(
     inspections: DataFrame,

@@ -107,3 +107,13 @@ def test_first_join_row_count_law(spark, sf_small):
     from sieveline.plans import common
 
     assert events.delayed_label_join_first(spark, sf_small).count() == common.clean_inspections(spark, sf_small).count()
+
+
+def test_lot_and_machine_reports(spark, sf_small, duck):
+    from sieveline.plans import reports
+
+    lots = reports.defect_rate_by_lot(spark, sf_small)
+    assert_same_rows(lots.drop("defect_rate_low", "defect_rate_high"), duck, reports.DEFECT_RATE_BY_LOT_SQL)
+    bad = lots.where("defect_rate IS NOT NULL AND NOT (defect_rate_low <= defect_rate AND defect_rate <= defect_rate_high)")
+    assert bad.count() == 0
+    assert_same_rows(reports.machine_health_daily(spark, sf_small), duck, reports.MACHINE_HEALTH_DAILY_SQL)
