@@ -72,7 +72,7 @@ def clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.clean_rows(validated_labels(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the raw tables,
+# Expected-result SQL (DuckDB dialect) stating the same results over the raw tables,
 # used by the tests as an independent check of the Spark plans.
 TIME_PATTERN_SQL = r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?(Z|([+-])(\d{2}):(\d{2}))?$"
 

@@ -219,7 +219,7 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.label_balance(temporal_split_fixed(spark, data_dir), P.LABEL, by=("split",))
 
 
-# Reference SQL (DuckDB) for the tests: the same results stated directly, with
+# Expected-result SQL (DuckDB) for the tests: the same results stated directly, with
 # DuckDB's own as-of join over the brute-force feature table.
 _FEATURE_LIST = ", ".join(f"f.{c}" for c in FEATURES)
 POINT_IN_TIME_SQL = (

@@ -154,7 +154,7 @@ def champion_challenger_decision(spark: SparkSession, data_dir: str) -> DataFram
     return compare_versions(scored_outcomes(spark, data_dir), champion, challenger)
 
 
-# Reference SQL (DuckDB) for the tests: the same results stated directly, with
+# Expected-result SQL (DuckDB) for the tests: the same results stated directly, with
 # ordered windows over every distinct score and lag() for the previous point.
 SCORED_OUTCOMES_SQL = (
     "SELECT s.score_id, s.unit_id, s.model_version, s.prob_defective, s.prediction, s.inference_timestamp, "

@@ -117,7 +117,7 @@ def spine_table(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(common.workspace(spark, data_dir, "gold"), "spine")
 
 
-# Reference SQL (DuckDB) for the tests: the same results stated directly.
+# Expected-result SQL (DuckDB) for the tests: the same results stated directly.
 SILVER_EVENTS_JOIN_SQL = common.JOINED_EVENTS_SQL
 
 _INSPECTION_LIST = ", ".join(P.INSPECTION_COLUMNS)

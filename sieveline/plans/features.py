@@ -129,7 +129,7 @@ def _window_sql(func: str, column: str, frame_ms: int) -> str:
     return f"{func}({column}) {frame}"
 
 
-# Reference SQL: the same features by brute-force range windows over the joined events.
+# Expected-result SQL: the same features by brute-force range windows over the joined events.
 MACHINE_FEATURES_SQL = (
     "SELECT DISTINCT machine_id, timestamp, "
     + ", ".join(f"{a.name}" for a in MACHINE_AGGREGATES)

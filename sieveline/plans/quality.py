@@ -75,7 +75,7 @@ def quarantine_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the tests: the same results stated directly.
+# Expected-result SQL (DuckDB) for the tests: the same results stated directly.
 SILVER_INSPECTIONS_VALIDATE_SQL = common.VALIDATED_INSPECTIONS_SQL
 SILVER_LABELS_VALIDATE_SQL = common.VALIDATED_LABELS_SQL
 

@@ -85,7 +85,7 @@ def machine_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the tests: the same counts stated directly.
+# Expected-result SQL (DuckDB) for the tests: the same counts stated directly.
 DEFECT_RATE_BY_LOT_SQL = (
     "SELECT supplier_id, material_batch_id, count(*) AS n_inspections, count(is_defective) AS n_labelled, "
     "count(*) FILTER (WHERE is_defective = 1) AS n_defective, CASE WHEN count(is_defective) > 0 THEN "

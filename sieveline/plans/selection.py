@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -175,7 +176,7 @@ def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- grid search
 
 
-def grid_search(spark: SparkSession, split_df: DataFrame, folder: str, grid=GRID) -> DataFrame:
+def grid_search(spark: SparkSession, split_df: DataFrame, folder: str, grid=GRID, parallelism: int = 3) -> DataFrame:
     """Fit every grid point on train, evaluate on train and validation; failed points are kept as 'failed'.
 
     Each point's regression is saved under ``folder``.
@@ -189,16 +190,23 @@ def grid_search(spark: SparkSession, split_df: DataFrame, folder: str, grid=GRID
         training.prepare(splits.single_split(split_df, "validation"), roles)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scored_parts, status = [], {}
-        for i, params in enumerate(grid):
+        def fit_point(i: int, params: LogisticParams):
             try:
                 fitted = training.fit_logistic(prepared_train, params, P.LABEL, jobs.WEIGHT)
                 fitted.write().overwrite().save(os.path.join(folder, f"point={i}"))
-                model = LogisticRegressionModel.load(os.path.join(folder, f"point={i}"))
+                return i, LogisticRegressionModel.load(os.path.join(folder, f"point={i}"))
             except Exception:  # a failed point is recorded and skipped
-                status[i] = "failed"
+                return i, None
+
+        # Points are independent: a few run at once, each fit being a series of small jobs.
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            fitted_points = list(pool.map(lambda ip: fit_point(*ip), enumerate(grid)))
+        scored_parts, status = [], {}
+        for i, model in fitted_points:
+            status[i] = "ok" if model is not None else "failed"
+            if model is None:
                 continue
-            status[i] = "ok"
+            params = grid[i]
             for name, frame in (("train", prepared_train), ("validation", prepared_val)):
                 out = model.transform(frame)
                 scored_parts.append(
@@ -328,17 +336,26 @@ def promotion(
     grid_index = leaderboard(results).where("candidate").first()["grid_index"]
     train_val = splits.mode_union(split_df, "train_val")
     test = splits.single_split(split_df, "test")
-    challenger = jobs.fit(train_val, params, os.path.join(folder, "challenger"))
     champ_row = versions.where(F.col("alias") == "champion").first()
-    scored = training.score(challenger.model, test, challenger.roles, params.threshold).select(
-        F.lit("challenger").alias("who"), P.LABEL, SCORE
-    )
     champion_params = None
     if champ_row is not None:
         champion_params = LogisticParams(
             champ_row["reg_param"], champ_row["elastic_net_param"], int(champ_row["max_iter"]), champ_row["decision_threshold"]
         )
-        champion = jobs.fit(train_val, champion_params, os.path.join(folder, "champion"))
+    # The two refits are independent and run at once.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        challenger_job = pool.submit(jobs.fit, train_val, params, os.path.join(folder, "challenger"))
+        champion_job = (
+            None
+            if champion_params is None
+            else pool.submit(jobs.fit, train_val, champion_params, os.path.join(folder, "champion"))
+        )
+        challenger = challenger_job.result()
+        champion = None if champion_job is None else champion_job.result()
+    scored = training.score(challenger.model, test, challenger.roles, params.threshold).select(
+        F.lit("challenger").alias("who"), P.LABEL, SCORE
+    )
+    if champion is not None:
         scored = scored.unionByName(
             training.score(champion.model, test, champion.roles, champion_params.threshold).select(
                 F.lit("champion").alias("who"), P.LABEL, SCORE

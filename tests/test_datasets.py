@@ -74,7 +74,7 @@ def test_merge_latest_laws(spark):
         "split_class_balance",
     ],
 )
-def test_dataset_queries_match_reference_sql(spark, sf_small, duck, name):
+def test_dataset_queries_match_expected_sql(spark, sf_small, duck, name):
     df = getattr(datasets, name)(spark, sf_small)
     assert_same_rows(df, duck, getattr(datasets, f"{name.upper()}_SQL"))
 

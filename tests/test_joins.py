@@ -86,7 +86,7 @@ def test_asof_carries_rows_across_buckets_and_keys(spark):
     assert out.count() == spine.count()
 
 
-def test_joined_events_and_variants_match_reference_sql(spark, sf_small, duck):
+def test_joined_events_and_variants_match_expected_sql(spark, sf_small, duck):
     assert_same_rows(events.joined_events(spark, sf_small).drop("arrived_at"), duck, events.SILVER_EVENTS_JOIN_SQL)
     assert_same_rows(
         events.delayed_label_join_first(spark, sf_small).drop("arrived_at"), duck, events.DELAYED_LABEL_JOIN_FIRST_SQL

@@ -84,7 +84,7 @@ def test_sweep_and_calibration_edges(spark):
         "best_threshold",
     ],
 )
-def test_evaluation_queries_match_reference_sql(spark, sf_small, duck, name):
+def test_evaluation_queries_match_expected_sql(spark, sf_small, duck, name):
     sql = getattr(evaluation, f"{name.upper()}_SQL")
     assert_same_rows(getattr(evaluation, name)(spark, sf_small), duck, sql)
 

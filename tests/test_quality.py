@@ -47,7 +47,7 @@ def test_clean_and_quarantine_partition_the_input(spark, sf_small):
     assert flagged.where(F.col("quarantined").isNull()).count() == 0
 
 
-def test_validation_matches_reference_sql(spark, sf_small, duck):
+def test_validation_matches_expected_sql(spark, sf_small, duck):
     assert_same_rows(
         common.validated_inspections(spark, sf_small).drop("arrived_at"),
         duck,
