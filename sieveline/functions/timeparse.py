@@ -7,8 +7,8 @@ text is accepted: ``YYYY-MM-DD``, optionally followed by ``T`` or one space and
 Everything else -- impossible dates, day-first dates, epoch numbers, ``N/A`` --
 becomes null instead of failing the job, so the row can be quarantined.
 
-The parser is a composition of JVM built-ins (``regexp_extract`` and
-``try_make_timestamp``) so it stays inside whole-stage code generation.
+The parser is a composition of JVM built-ins (one shape check, substrings and
+``try_make_timestamp``), so it stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -24,22 +24,43 @@ EVENT_TIME_PATTERN = (
 )
 
 
-_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
-# One pattern with optional sections; fractions of 1-6 digits are accepted and
-# the resolver is strict, so impossible dates and clock times give null.
-_PARSE_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]XXX"
+def _int(text: Column, pos: int, length: int) -> Column:
+    # try_cast: text that fails the shape check must never raise under ANSI mode.
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Return a ``timestamp`` column parsed from ``text``, or null when invalid.
 
-    The shape is checked first, so lenient spellings never reach the parser;
-    text without a zone is read as UTC whatever the session time zone is.
+    The shape is checked once with a regular expression; every field then sits
+    at a known position, so it is cut out by substring, the calendar is checked
+    by ``try_make_timestamp`` and the fraction and zone offset are applied as
+    integer microseconds. Text without a zone is UTC whatever the session time
+    zone is.
     """
     text = F.col(text) if isinstance(text, str) else text
-    spaced = F.translate(text, "T", " ")
-    zoned = F.when(spaced.rlike(_ZONE_PATTERN), spaced).otherwise(F.concat(spaced, F.lit("Z")))
-    return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))
+    n = F.length(text)
+    has_clock = n >= 19
+    zone_at_end = (F.substring(text, -6, 1).isin("+", "-")) & (F.substring(text, -3, 1) == ":")
+    zone_len = F.when(text.endswith("Z"), F.lit(1)).when(zone_at_end, F.lit(6)).otherwise(F.lit(0))
+    hour = F.when(has_clock, _int(text, 12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_clock, _int(text, 15, 2)).otherwise(F.lit(0))
+    second = F.when(has_clock, _int(text, 18, 2)).otherwise(F.lit(0))
+    # The fraction runs from position 21 to the zone (the shape check allows 1-6 digits).
+    digits = F.when(
+        has_clock & (F.substring(text, 20, 1) == "."), F.substr(text, F.lit(21), n - F.lit(20) - zone_len)
+    )
+    micros = F.coalesce(F.rpad(digits, 6, "0").try_cast("bigint"), F.lit(0).cast("bigint"))
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(
+        zone_len == 6, sign * (_int(text, -5, 2) * 60 + _int(text, -2, 2))
+    ).otherwise(F.lit(0))
+    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59) & (
+        (zone_len != 6) | ((_int(text, -5, 2) <= 23) & (_int(text, -2, 2) <= 59))
+    )
+    local = F.try_make_timestamp(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), hour, minute, second, F.lit("UTC"))
+    utc = F.timestamp_micros(F.unix_micros(local) + micros - offset_minutes.cast("bigint") * F.lit(60_000_000))
+    return F.when(text.rlike(EVENT_TIME_PATTERN) & valid_clock, utc)
 
 
 def truncate_to_millis(ts: Column | str) -> Column:

@@ -38,10 +38,20 @@ def labelled_rows(joined: DataFrame) -> DataFrame:
     return joined.drop(*P.LEAKING_COLUMNS).where(F.col(P.LABEL).isNotNull()).select(*TRAINING_COLUMNS)
 
 
+def spine_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The spine and the machine feature table, both derived from one written joined-events table.
+
+    Validating and joining the feeds happens once; spine and features read the
+    written table, which also cuts the lineage before the as-of join.
+    """
+    joined = events.silver_events_join(spark, data_dir)
+    feature_table = features.write_feature_table(spark, joined, features.feature_table_path(spark, data_dir))
+    return events.spine_of(joined), feature_table
+
+
 def joined_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(spine, spine joined with the written machine feature table)."""
-    spine = events.gold_defect_spine(spark, data_dir)
-    feature_table = features.gold_machine_aggregations(spark, data_dir)
+    spine, feature_table = spine_and_features(spark, data_dir)
     return spine, point_in_time_rows(spine, feature_table)
 
 
@@ -88,14 +98,21 @@ def publish_training_set(
 
 
 def training_set_from_feeds(
-    spark: SparkSession, inspections: DataFrame, labels: DataFrame, root: str, feature_path: str
+    spark: SparkSession, inspections: DataFrame, labels: DataFrame, root: str, work_dir: str
 ) -> int:
-    """Validate and join raw feed rows, build their features and publish the next training-set version."""
+    """Validate and join raw feed rows, build their features and publish the next training-set version.
+
+    The joined events and the feature table are written below ``work_dir``.
+    """
     joined = events.join_events(
         quality.clean_rows(common.flag_inspections(inspections)), quality.clean_rows(common.flag_labels(labels))
     )
+    events_path = os.path.join(work_dir, "events")
+    joined.write.mode("overwrite").parquet(events_path)
+    joined = spark.read.schema(joined.schema).parquet(events_path)
+    feature_path = os.path.join(work_dir, "machine_features")
     feature_table = features.write_feature_table(spark, joined, feature_path)
-    info = {"spine_table": "derived from the given feeds", "feature_table": feature_path, "label_column": P.LABEL}
+    info = {"spine_table": events_path, "feature_table": feature_path, "label_column": P.LABEL}
     return publish_training_set(spark, events.spine_of(joined), feature_table, root, info)
 
 
@@ -106,8 +123,8 @@ def build_training_set(spark: SparkSession, data_dir: str, root: str) -> int:
         "feature_table": features.feature_table_path(spark, data_dir),
         "label_column": P.LABEL,
     }
-    spine = events.gold_defect_spine(spark, data_dir)
-    return publish_training_set(spark, spine, features.gold_machine_aggregations(spark, data_dir), root, info)
+    spine, feature_table = spine_and_features(spark, data_dir)
+    return publish_training_set(spark, spine, feature_table, root, info)
 
 
 def training_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
