@@ -5,7 +5,7 @@ import pytest
 from sieveline.operators import snapshots, splits
 from sieveline.plans import datasets
 
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 
 
 def test_add_months_clamps_to_month_end():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from sieveline.operators import joins
 from sieveline.plans import events
 
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 
 T0 = dt.datetime(2024, 1, 1)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sieveline.operators import metrics
 from sieveline.plans import evaluation
 
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 
 GOLDEN = [(0.9, 1), (0.9, 0), (0.7, 1), (0.4, 0), (0.3, 1), (0.1, 0)]
 G = ["model_version"]

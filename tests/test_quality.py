@@ -8,7 +8,7 @@ from sieveline.operators import quality
 from sieveline.plans import common
 from sieveline.plans import quality as quality_jobs
 
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 
 
 def test_range_rule_bounds_nan_and_null(spark):

@@ -7,7 +7,7 @@ import pytest
 from sieveline.operators.rolling import HOUR_MS, RollingAggregate, rolling_aggregates
 from sieveline.plans import events, features
 
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 
 BASE = dt.datetime(2024, 1, 1, 23, 30)
 
