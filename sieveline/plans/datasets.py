@@ -64,9 +64,7 @@ def publish_training_set(
     while the snapshot is written, so the checks cost no extra pass; they are
     saved beside the version. Returns the version.
     """
-    spine_obs = Observation("spine_rows")
     joined_obs = Observation("joined_profile")
-    spine = spine.observe(spine_obs, F.count(F.lit(1)).alias("rows"))
     joined = point_in_time_rows(spine, feature_table).observe(
         joined_obs,
         F.count(F.lit(1)).alias("__rows"),
@@ -81,12 +79,14 @@ def publish_training_set(
     )
     stats = joined_obs.get
     n = int(stats["__rows"])
+    # The joined profile is observed in the writing (result) stage; the spine is counted directly.
+    spine_rows = spine.count()
     report = os.path.join(root, "reports", f"version={version}")
     spark.createDataFrame(
         [(c, int(stats[c])) for c in (*P.SPINE_COLUMNS, *FEATURES)], "column_name string, null_count bigint"
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(report, "null_profile"))
     spark.createDataFrame(
-        [(int(spine_obs.get["rows"]), n, int(spine_obs.get["rows"]) == n)],
+        [(spine_rows, n, spine_rows == n)],
         "spine_rows bigint, joined_rows bigint, ok boolean",
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(report, "row_count_reconciliation"))
     balance = [(v, int(stats[k])) for v, k in ((None, "__label_null"), (0, "__label_0"), (1, "__label_1"))]

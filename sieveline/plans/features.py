@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,34 +59,34 @@ def feature_table_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_feature_table(spark: SparkSession, events_df: DataFrame, path: str) -> DataFrame:
-    """Write the keyed feature table (full refresh) and record key counts beside it."""
-    before = Observation("feature_rows")
-    after = Observation("feature_keys")
-    # One feature row per input row before collapsing, so input counts are row counts.
-    observed = events_df.observe(
-        before,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(P.MACHINE).isNull() | F.col(P.INSPECTION_TIME).isNull()).alias("null_keys"),
-    )
+    """Write the keyed feature table (full refresh) and record key counts beside it.
+
+    ``events_df`` should be a written table: the counts are plain aggregates
+    over it and over the written feature table, so they stay exact even when a
+    stage is re-run after a lost executor.
+    """
     # Repeated keys are dropped inside the (machine, day) partitioning: no extra shuffle.
     keyed = (
-        machine_features(observed, collapse=True)
+        machine_features(events_df, collapse=True)
         .where(F.col(P.MACHINE).isNotNull() & F.col(P.INSPECTION_TIME).isNotNull())
         .to(FEATURE_SCHEMA)
-        .observe(after, F.count(F.lit(1)).alias("keys"))
     )
     keyed.write.mode("overwrite").parquet(os.path.join(path, "data"))
-    audit = spark.createDataFrame(
-        [(int(before.get["rows"]), int(after.get["keys"]), int(before.get["null_keys"]))],
-        "rows bigint, keys bigint, null_keys bigint",
-    ).withColumn("collapsed_rows", F.col("rows") - F.col("keys") - F.col("null_keys"))
+    written = spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(path, "data"))
+    inputs = events_df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(P.MACHINE).isNull() | F.col(P.INSPECTION_TIME).isNull()).alias("null_keys"),
+    )
+    audit = inputs.crossJoin(written.agg(F.count(F.lit(1)).alias("keys"))).select(
+        "rows", "keys", "null_keys", (F.col("rows") - F.col("keys") - F.col("null_keys")).alias("collapsed_rows")
+    )
     audit.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "key_counts"))
-    return spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(path, "data"))
+    return written
 
 
 def gold_machine_aggregations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine feature table: one row per distinct (machine_id, timestamp)."""
-    return write_feature_table(spark, events.joined_events(spark, data_dir), feature_table_path(spark, data_dir))
+    return write_feature_table(spark, events.silver_events_join(spark, data_dir), feature_table_path(spark, data_dir))
 
 
 def feature_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
