@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from sieveline import presets as P
-from sieveline.plans import events, etl
+from sieveline.plans import common, events, etl
 from sieveline.streaming import ingest, joins
 
 T0 = dt.datetime(2024, 1, 1)
@@ -65,6 +65,9 @@ def test_refresh_equals_batch_once_flushed_and_reruns_change_nothing(spark, sf_s
     again = etl.etl_daily_refresh(spark, sf_small)
     assert again.count() == stream_rows
     lay = etl.layout(spark, sf_small)
-    clean = spark.read.parquet(lay.table("silver", "inspections_clean")).count()
-    bad = spark.read.parquet(lay.table("silver", "inspections_quarantine")).count()
-    assert clean + bad == spark.read.parquet(os.path.join(sf_small, "inspections.parquet")).count()
+    schema = etl.parsed_schema(P.RAW_INSPECTION_SCHEMA, P.INSPECTION_TIME)
+    validated = etl.validated_table(spark, lay, "inspections", schema)
+    assert validated.where("quarantined IS NULL").count() == 0
+    assert validated.count() == spark.read.parquet(os.path.join(sf_small, "inspections.parquet")).count()
+    batch_clean = common.clean_inspections(spark, sf_small).count()
+    assert validated.where("NOT quarantined").count() == batch_clean
