@@ -52,6 +52,11 @@ def append_to_table(stream: DataFrame, sink: str, checkpoint: str, partition_by:
     return query
 
 
+def with_source_file(stream: DataFrame, column: str = "source_file") -> DataFrame:
+    """Name the landed file each row came from, for feeds whose records do not carry it."""
+    return stream.withColumn(column, F.col("_metadata.file_path"))
+
+
 def ingest_files(
     spark: SparkSession,
     source: str,
@@ -60,7 +65,14 @@ def ingest_files(
     checkpoint: str,
     fmt: str = "json",
     path_glob: str | None = None,
+    source_file_column: str | None = None,
 ) -> StreamingQuery:
-    """Bronze ingestion: landed files to an append-only table with an ingestion time."""
-    stream = with_ingestion_time(read_landed(spark, source, schema, fmt, path_glob))
-    return append_to_table(stream, sink, checkpoint)
+    """Bronze ingestion: landed files to an append-only table with an ingestion time.
+
+    With ``source_file_column`` the file path is added from the file source's
+    metadata (for records that do not name their file themselves).
+    """
+    stream = read_landed(spark, source, schema, fmt, path_glob)
+    if source_file_column:
+        stream = with_source_file(stream, source_file_column)
+    return append_to_table(with_ingestion_time(stream), sink, checkpoint)

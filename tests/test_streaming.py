@@ -71,3 +71,12 @@ def test_refresh_equals_batch_once_flushed_and_reruns_change_nothing(spark, sf_s
     assert validated.count() == spark.read.parquet(os.path.join(sf_small, "inspections.parquet")).count()
     batch_clean = common.clean_inspections(spark, sf_small).count()
     assert validated.where("NOT quarantined").count() == batch_clean
+
+
+def test_ingest_names_the_landed_file_when_records_do_not(spark, tmp_path):
+    land, sink, ckpt = (str(tmp_path / p) for p in ("land", "sink", "ckpt"))
+    schema = "unit_id string, is_defective long"
+    spark.createDataFrame([("U1", 1), ("U2", 0)], schema).coalesce(1).write.json(land)
+    ingest.ingest_files(spark, land, spark.createDataFrame([], schema).schema, sink, ckpt, source_file_column="source_file")
+    rows = spark.read.parquet(sink).collect()
+    assert len(rows) == 2 and all(r.source_file.endswith(".json") for r in rows)
