@@ -133,13 +133,19 @@ def auc(points: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def confusion_counts(df: DataFrame, group: Sequence[str], label: str, prediction: str) -> DataFrame:
-    """One row per group with tn, fp, fn, tp (one aggregate pass)."""
+    """One row per group with tn, fp, fn, tp and the class supports n0, n1 (one aggregate pass).
+
+    A row without a prediction counts in its class's support but in no cell,
+    so it lowers that class's recall and the accuracy.
+    """
     y, p = F.col(label), F.col(prediction)
     return df.groupBy(*group).agg(
         F.count_if((y == 0) & (p == 0)).alias("tn"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count_if((y == 1) & (p == 1)).alias("tp"),
+        F.count_if(y == 0).alias("n0"),
+        F.count_if(y == 1).alias("n1"),
     )
 
 
@@ -154,8 +160,8 @@ def _f1(p: Column, r: Column) -> Column:
 def class_metrics(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per-class precision, recall, F1 and support, plus accuracy and weighted averages."""
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
-    n = tn + fp + fn + tp
-    s0, s1 = tn + fp, fn + tp
+    s0, s1 = F.col("n0"), F.col("n1")
+    n = s0 + s1
     p0, r0 = _safe(tn, tn + fn), _safe(tn, s0)
     p1, r1 = _safe(tp, tp + fp), _safe(tp, s1)
     return counts.select(
@@ -202,8 +208,8 @@ def confusion_matrix(counts: DataFrame, group: Sequence[str]) -> DataFrame:
             ]
         )
     )
-    rows = counts.select(*group, "tn", "fp", "fn", "tp", cells.alias("c"))
-    actual_total = F.when(F.col("c.actual") == 0, F.col("tn") + F.col("fp")).otherwise(F.col("fn") + F.col("tp"))
+    rows = counts.select(*group, "n0", "n1", cells.alias("c"))
+    actual_total = F.when(F.col("c.actual") == 0, F.col("n0")).otherwise(F.col("n1"))
     return rows.select(
         *group,
         F.col("c.actual").alias("actual"),

@@ -142,6 +142,17 @@ def ensure_first_version(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def newest_version_with_new_rows(spark: SparkSession, root: str) -> int:
+    """The newest published version whose max date passes its predecessor's (version 0 at least)."""
+    rows = snapshots.manifest(spark, root).select("version", "max_date", "previous_max_date").collect()
+    extending = [
+        int(r["version"])
+        for r in rows
+        if r["previous_max_date"] is None or (r["max_date"] is not None and r["max_date"] > r["previous_max_date"])
+    ]
+    return max(extending)
+
+
 def training_dataset_version_read(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """The rows of a pinned version, or of the latest one, exactly as published."""
     root = ensure_first_version(spark, data_dir)

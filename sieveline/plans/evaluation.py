@@ -193,21 +193,22 @@ PR_CURVE_SQL = (
 )
 _COUNTS_SQL = (
     "SELECT model_version, count_if(is_defective = 0 AND prediction = 0) AS tn, count_if(is_defective = 0 AND prediction = 1) AS fp, "
-    "count_if(is_defective = 1 AND prediction = 0) AS fn, count_if(is_defective = 1 AND prediction = 1) AS tp "
+    "count_if(is_defective = 1 AND prediction = 0) AS fn, count_if(is_defective = 1 AND prediction = 1) AS tp, "
+    "count_if(is_defective = 0) AS n0, count_if(is_defective = 1) AS n1 "
     f"FROM ({SCORED_OUTCOMES_SQL}) GROUP BY model_version"
 )
 CONFUSION_MATRIX_SQL = (
-    "SELECT model_version, actual, predicted, n AS n_rows, CASE WHEN sum(n) OVER (PARTITION BY model_version, actual) > 0 "
-    "THEN n / sum(n) OVER (PARTITION BY model_version, actual) END AS share_of_actual FROM ("
-    "SELECT model_version, 0 AS actual, 0 AS predicted, tn AS n FROM c UNION ALL SELECT model_version, 0, 1, fp FROM c "
-    "UNION ALL SELECT model_version, 1, 0, fn FROM c UNION ALL SELECT model_version, 1, 1, tp FROM c)"
+    "SELECT model_version, actual, predicted, n AS n_rows, CASE WHEN support > 0 THEN n / support END AS share_of_actual FROM ("
+    "SELECT model_version, 0 AS actual, 0 AS predicted, tn AS n, n0 AS support FROM c "
+    "UNION ALL SELECT model_version, 0, 1, fp, n0 FROM c "
+    "UNION ALL SELECT model_version, 1, 0, fn, n1 FROM c UNION ALL SELECT model_version, 1, 1, tp, n1 FROM c)"
 )
 CONFUSION_MATRIX_SQL = f"WITH c AS ({_COUNTS_SQL}) " + CONFUSION_MATRIX_SQL
 WEIGHTED_METRICS_SQL = (
-    "WITH c AS (" + _COUNTS_SQL + "), m AS (SELECT model_version, tn + fp + fn + tp AS n, tn + fp AS s0, fn + tp AS s1, "
-    "CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0, "
-    "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1, "
-    "(tn + tp) / (tn + fp + fn + tp) AS accuracy FROM c) "
+    "WITH c AS (" + _COUNTS_SQL + "), m AS (SELECT model_version, n0 + n1 AS n, n0 AS s0, n1 AS s1, "
+    "CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN n0 > 0 THEN tn / n0 ELSE 0 END AS r0, "
+    "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN n1 > 0 THEN tp / n1 ELSE 0 END AS r1, "
+    "(tn + tp) / (n0 + n1) AS accuracy FROM c) "
     "SELECT model_version, n AS n_rows, accuracy, "
     "(s0 * CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END + s1 * CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END) / n AS weighted_f1, "
     "(s0 * p0 + s1 * p1) / n AS weighted_precision, (s0 * r0 + s1 * r1) / n AS weighted_recall FROM m"
@@ -229,3 +230,37 @@ BEST_THRESHOLD_SQL = (
     f"SELECT model_version, threshold, f1, precision, recall FROM ({THRESHOLD_SWEEP_SQL}) "
     "QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY f1 DESC, threshold) = 1"
 )
+CLASSIFICATION_REPORT_SQL = (
+    "WITH c AS (" + _COUNTS_SQL + "), m AS (SELECT model_version, n0 + n1 AS n, n0 AS s0, n1 AS s1, "
+    "CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, CASE WHEN n0 > 0 THEN tn / n0 ELSE 0 END AS r0, "
+    "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, CASE WHEN n1 > 0 THEN tp / n1 ELSE 0 END AS r1, "
+    "(tn + tp) / (n0 + n1) AS acc FROM c), f AS (SELECT *, CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0, "
+    "CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1 FROM m) "
+    "SELECT model_version, 'Correcto' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f UNION ALL "
+    "SELECT model_version, 'Defectuoso', p1, r1, f1, s1 FROM f UNION ALL "
+    "SELECT model_version, 'accuracy', NULL, NULL, acc, n FROM f UNION ALL "
+    "SELECT model_version, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f UNION ALL "
+    "SELECT model_version, 'weighted avg', (s0 * p0 + s1 * p1) / n, (s0 * r0 + s1 * r1) / n, (s0 * f0 + s1 * f1) / n, n FROM f"
+)
+_MONTHLY_SQL = f"SELECT *, CAST(date_trunc('month', inference_timestamp) AS DATE) AS month FROM ({SCORED_OUTCOMES_SQL})"
+DELAYED_PERFORMANCE_SQL = (
+    "WITH so AS (" + _MONTHLY_SQL + "), pts AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, "
+    "sum(pos) OVER (PARTITION BY model_version, month) AS np FROM (SELECT model_version, month, prob_defective AS threshold, "
+    "count_if(is_defective = 1) AS pos, count_if(is_defective = 0) AS neg FROM so GROUP BY ALL) "
+    "WINDOW w AS (PARTITION BY model_version, month ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+    "pr AS (SELECT model_version, month, CASE WHEN any_value(np) > 0 THEN "
+    "sum((recall - coalesce(lag_recall, 0)) * (prec + coalesce(lag_prec, prec)) / 2.0) END AS auc_pr FROM ("
+    "SELECT *, lag(recall) OVER w2 AS lag_recall, lag(prec) OVER w2 AS lag_prec FROM (SELECT *, tp / np AS recall, "
+    "tp / (tp + fp) AS prec FROM pts) WINDOW w2 AS (PARTITION BY model_version, month ORDER BY threshold DESC)) "
+    "GROUP BY model_version, month), c AS (SELECT model_version, month, count(*) AS n, count_if(is_defective = 1) AS n_positive, "
+    "count_if(is_defective = 0 AND prediction = 0) AS tn, count_if(is_defective = 0 AND prediction = 1) AS fp, "
+    "count_if(is_defective = 1 AND prediction = 0) AS fn, count_if(is_defective = 1 AND prediction = 1) AS tp, "
+    "count_if(is_defective = 0) AS n0, count_if(is_defective = 1) AS n1 "
+    "FROM so GROUP BY ALL), m AS (SELECT *, CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0, "
+    "CASE WHEN n0 > 0 THEN tn / n0 ELSE 0 END AS r0, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1, "
+    "CASE WHEN n1 > 0 THEN tp / n1 ELSE 0 END AS r1 FROM c) "
+    "SELECT m.model_version, m.month, m.n AS n_rows, m.n_positive, pr.auc_pr, "
+    "(n0 * CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END + "
+    "n1 * CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END) / (n0 + n1) AS f1 "
+    "FROM m JOIN pr USING (model_version, month)"
+)

@@ -76,3 +76,64 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "positive_rate",
         F.when(F.col("month") == F.col("__first"), F.lit(0.0)).otherwise(F.col("psi")).alias("psi"),
     )
+
+
+# Expected-result SQL (DuckDB) for the tests: the same statistics stated directly.
+def _bin_sql(column: str, edges: list[float], left_closed: bool) -> str:
+    op = ">=" if left_closed else ">"
+    return "(" + " + ".join(f"CASE WHEN {column} {op} {e!r} THEN 1 ELSE 0 END" for e in edges) + ")"
+
+
+def _psi_sql(counts: str, keys: str, base: str) -> str:
+    """PSI from a counts relation (keys, period, bin, n) and a baseline relation (keys, bin, n)."""
+    return (
+        f"WITH cnt AS ({counts}), bas AS ({base}), bins AS (SELECT range AS bin FROM range({N_BINS})), "
+        f"cur AS (SELECT k.*, b.bin, coalesce(c.n, 0) AS n FROM (SELECT DISTINCT {keys}, period FROM cnt) k CROSS JOIN bins b "
+        f"LEFT JOIN cnt c USING ({keys}, period, bin)), "
+        f"ref AS (SELECT k.*, b.bin, coalesce(c.n, 0) AS n FROM (SELECT DISTINCT {keys} FROM bas) k CROSS JOIN bins b "
+        f"LEFT JOIN bas c USING ({keys}, bin)), "
+        f"cs AS (SELECT *, (n + 0.5) / (sum(n) OVER (PARTITION BY {keys}, period) + {N_BINS * 0.5}) AS share, "
+        f"sum(n) OVER (PARTITION BY {keys}, period) AS n_rows FROM cur), "
+        f"rs AS (SELECT *, (n + 0.5) / (sum(n) OVER (PARTITION BY {keys}) + {N_BINS * 0.5}) AS share FROM ref) "
+        f"SELECT {', '.join('cs.' + k.strip() for k in keys.split(','))}, cs.period, any_value(cs.n_rows) AS n_rows, "
+        "sum((cs.share - rs.share) * ln(cs.share / rs.share)) AS psi "
+        f"FROM cs JOIN rs USING ({keys}, bin) GROUP BY ALL"
+    )
+
+
+def _distribution_drift_sql() -> str:
+    parts = []
+    for c, _, lo, hi in P.RULED_READINGS:
+        parts.append(
+            f"SELECT '{c}' AS feature, CASE WHEN timestamp < TIMESTAMP '2023-01-01' THEN NULL "
+            f"ELSE CAST(date_trunc('month', timestamp) AS DATE) END AS period, "
+            f"{_bin_sql(c, reading_edges(lo, hi), True)} AS bin FROM ({common.CLEAN_INSPECTIONS_SQL}) "
+            "WHERE timestamp >= TIMESTAMP '2019-12-31'"
+        )
+    rows = " UNION ALL ".join(parts)
+    counts = f"SELECT feature, period, bin, count(*) AS n FROM ({rows}) WHERE period IS NOT NULL GROUP BY ALL"
+    base = f"SELECT feature, bin, count(*) AS n FROM ({rows}) WHERE period IS NULL GROUP BY ALL"
+    return f"SELECT feature, period AS month, n_rows, psi FROM ({_psi_sql(counts, 'feature', base)})"
+
+
+DISTRIBUTION_DRIFT_SQL = _distribution_drift_sql()
+
+_SCORE_BINS_SQL = (
+    "SELECT model_version, CAST(date_trunc('month', inference_timestamp) AS DATE) AS period, "
+    f"{_bin_sql('prob_defective', [k / 10 for k in range(1, 10)], False)} AS bin, prob_defective, prediction "
+    "FROM score_log WHERE prob_defective IS NOT NULL"
+)
+PREDICTION_DRIFT_SQL = (
+    f"WITH s AS ({_SCORE_BINS_SQL}), first AS (SELECT model_version, min(period) AS first_month FROM s GROUP BY ALL), "
+    "p AS (" + _psi_sql(
+        "SELECT model_version, period, bin, count(*) AS n FROM s GROUP BY ALL",
+        "model_version",
+        "SELECT s.model_version, bin, count(*) AS n FROM s JOIN first f ON s.model_version = f.model_version "
+        "AND s.period = f.first_month GROUP BY ALL",
+    ) + ") "
+    "SELECT p.model_version, p.period AS month, p.n_rows, a.mean_prob, a.positive_rate, "
+    "CASE WHEN p.period = f.first_month THEN 0.0 ELSE p.psi END AS psi FROM p "
+    "JOIN first f ON p.model_version = f.model_version JOIN (SELECT model_version, period, avg(prob_defective) AS mean_prob, "
+    "avg(CASE WHEN prediction IS NULL THEN NULL WHEN prediction = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate FROM s GROUP BY ALL) a "
+    "ON a.model_version = p.model_version AND a.period = p.period"
+)

@@ -487,11 +487,13 @@ def monitoring_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the latest training set, search the grid, compare with the champion, refit and publish.
 
-    Version 0 uses the fixed split; later versions use rolling windows anchored
-    on the previous version's max date. Returns one summary row.
+    The latest version that adds rows past its predecessor's max date is used (a
+    rebuild without new data has nothing new to retrain on). Version 0 uses the
+    fixed split; later versions use rolling windows anchored on the previous
+    version's max date. Returns one summary row.
     """
     root = datasets.ensure_first_version(spark, data_dir)
-    version = snapshots.resolve_version(spark, root)
+    version = datasets.newest_version_with_new_rows(spark, root)
     split_df = (
         datasets.temporal_split_fixed(spark, data_dir) if version == 0 else datasets.rolling_splits(spark, root, version)
     )

@@ -31,6 +31,12 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+# Version of the table and checkpoint layout below the storage root. It changes
+# whenever a stage's tables or checkpoints change shape, so a stream never
+# resumes from a checkpoint written for another layout.
+LAYOUT = "layout-2"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder below the storage root for one job's outputs."""
-    return os.path.join(storage_root(spark), "sieveline", *parts)
+    return os.path.join(storage_root(spark), "sieveline", LAYOUT, *parts)
