@@ -86,3 +86,15 @@ def test_manifest_and_pinned_read(spark, sf_small):
     first = datasets.training_dataset_version_read(spark, sf_small, 0)
     assert first.count() == manifest[0]["row_count"]
     assert len(first.columns) == 36
+
+
+def test_retraining_uses_newest_version_with_new_rows(spark, tmp_path):
+    root = str(tmp_path / "ds")
+    first = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "x long, timestamp timestamp")
+    newer = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, dt.datetime(2024, 5, 1))], "x long, timestamp timestamp")
+    snapshots.publish(spark, root, first, "timestamp", 1, {})
+    snapshots.publish(spark, root, first, "timestamp", 1, {})
+    assert datasets.newest_version_with_new_rows(spark, root) == 0
+    snapshots.publish(spark, root, newer, "timestamp", 1, {})
+    snapshots.publish(spark, root, newer, "timestamp", 1, {})
+    assert datasets.newest_version_with_new_rows(spark, root) == 2
