@@ -7,7 +7,8 @@ Curves need counts of rows scoring at or above each distinct score. A single
 ordered window over all scores would run in one task, so the scores are cut
 into ``SCORE_BUCKETS`` ordered ranges: prefix sums run inside each range in
 parallel, and each range adds the totals of the higher ranges, taken from a
-table of at most (groups x buckets) rows that is broadcast back.
+table of at most (groups x buckets) rows joined back (broadcast by adaptive
+execution when it is small).
 """
 
 from __future__ import annotations
@@ -56,8 +57,9 @@ def score_points(df: DataFrame, group: Sequence[str], score: str, label: str) ->
         F.sum("__bpos").over(whole).alias("n_pos"),
         F.sum("__bneg").over(whole).alias("n_neg"),
     )
-    # At most groups x SCORE_BUCKETS rows: a fixed bound, so broadcasting is safe.
-    joined = per_score.join(F.broadcast(offsets), [*group, "__bucket"])
+    # At most groups x SCORE_BUCKETS rows. With few groups adaptive execution
+    # broadcasts it from its measured size; with many it stays a hash join.
+    joined = per_score.join(offsets, [*group, "__bucket"])
     within = (
         Window.partitionBy(*group, "__bucket")
         .orderBy(F.col("threshold").desc())
