@@ -112,8 +112,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """
     marked = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
     counts = dict(marked.groupBy("label").count().collect())
-    if len(counts) < 2:
-        return RuleEnsemble({0.0: -30.0, 1.0: 30.0}.get(next(iter(counts), None), 0.0), [])
     chosen = sample_by_label(marked, "label", "doc_id", SAMPLE)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # a bounded sample
     sample = with_statistics(texts, "of")
@@ -123,8 +121,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     sample = cut_lineage(sample.coalesce(1).sortWithinPartitions("doc_id"))
     # Weights undo the even sampling, so that scores are probabilities in the labelled texts.
     drawn = dict(sample.groupBy("label").count().collect())
-    weight = F.when(F.col("label") == 1, F.lit(counts[1.0] / drawn.get(1.0, 1))).otherwise(F.lit(counts[0.0] / drawn.get(0.0, 1)))
-    weight = weight * (sum(drawn.values()) / sum(counts.values()))
+    weight = F.when(F.col("label") == 1, F.lit(counts.get(1.0, 0) / drawn.get(1.0, 1))).otherwise(F.lit(counts.get(0.0, 0) / drawn.get(0.0, 1)))
+    weight = weight * (sum(drawn.values()) / max(sum(counts.values()), 1))
+    if len(drawn) < 2:
+        return RuleEnsemble({0.0: -30.0, 1.0: 30.0}.get(next(iter(drawn), None), 0.0), [])
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5).fit(sample)
     rules = sorted(set().union(*(paths(tree.toDebugString, names) for tree in forest.trees)))
     if not rules:
