@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?"
-    r"(Z|([+-])(\d{2}):(\d{2}))?$"
+    r"(Z|([+-])(\d{2}):(\d{2}))?\z"  # unlike $, not before a final line break
 )
 
 

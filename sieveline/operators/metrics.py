@@ -282,8 +282,8 @@ def _thresholds_passed(score: Column) -> Column:
     return F.when((up > 0) & (score < up / F.lit(float(SWEEP_STEPS))), up - 1).otherwise(up)
 
 
-def threshold_sweep(spark: SparkSession, df: DataFrame, group: Sequence[str], score: str, label: str) -> DataFrame:
-    """Positive-class precision, recall and F1 at t = i/100, i = 1..99, predicting 1 when p >= t.
+def sweep_fractions(spark: SparkSession, df: DataFrame, group: Sequence[str], score: str, label: str) -> DataFrame:
+    """Positive-class precision, recall and F1 (also as a fraction) at t = i/100, i = 1..99, predicting 1 when p >= t.
 
     Rows are counted per (group, highest threshold passed): at most 100 rows
     per group, so the cumulative sums run over a tiny table.
@@ -313,14 +313,26 @@ def threshold_sweep(spark: SparkSession, df: DataFrame, group: Sequence[str], sc
         _safe(tp, tp + fp).alias("precision"),
         _safe(tp, tp + fn).alias("recall"),
         _safe(F.lit(2) * tp, F.lit(2) * tp + fp + fn).alias("f1"),
+        F.when(F.lit(2) * tp + fp + fn > 0, F.lit(2) * tp).alias("f1_of"),
+        (F.lit(2) * tp + fp + fn).alias("f1_per"),
     )
 
 
-def best_threshold(sweep: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group the sweep row with the highest F1, the lowest threshold on ties."""
-    w = Window.partitionBy(*group).orderBy(F.col("f1").desc(), F.col("threshold").asc())
-    return (
-        sweep.withColumn("__r", F.row_number().over(w))
-        .where(F.col("__r") == 1)
-        .select(*group, "threshold", "f1", "precision", "recall")
+def threshold_sweep(spark: SparkSession, df: DataFrame, group: Sequence[str], score: str, label: str) -> DataFrame:
+    """The sweep's thresholds, precision, recall and F1, without the counts F1 is a fraction of."""
+    return sweep_fractions(spark, df, group, score, label).drop("f1_of", "f1_per")
+
+
+def best_threshold(fractions: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group the sweep row with the highest F1, the lowest threshold on ties.
+
+    F1 values are compared as the exact fractions of the counts behind them, so
+    rounding never decides. A threshold without an F1 loses to any other.
+    """
+    of, per = F.coalesce("f1_of", F.lit(-1)), F.greatest("f1_per", F.lit(1))
+    row = F.struct("threshold", "f1", "precision", "recall", of.cast("decimal(19,0)").alias("of"), per.cast("decimal(19,0)").alias("per"))
+    best = F.reduce(
+        F.slice("rows", 2, SWEEP_STEPS), F.element_at("rows", 1), lambda top, x: F.when(x["of"] * top["per"] > top["of"] * x["per"], x).otherwise(top)
     )
+    rows = fractions.groupBy(*group).agg(F.array_sort(F.collect_list(row)).alias("rows"))  # 99 a group
+    return rows.select(*group, best.alias("best")).select(*group, "best.threshold", "best.f1", "best.precision", "best.recall")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,11 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return job_folder(spark, tag, *parts)
 
 
+def run_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """An unused folder for one run's table, so a later run never replaces rows that a result still reads."""
+    return workspace(spark, data_dir, *parts, f"run={uuid.uuid4().hex}")
+
+
 def inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, "inspections").select(*P.INSPECTION_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,20 +39,22 @@ def labelled_rows(joined: DataFrame) -> DataFrame:
     return joined.drop(*P.LEAKING_COLUMNS).where(F.col(P.LABEL).isNotNull()).select(*TRAINING_COLUMNS)
 
 
-def spine_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The spine and the machine feature table, both derived from one written joined-events table.
+def spine_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, dict[str, str]]:
+    """The spine, the machine feature table, and the names of the tables both are read from.
 
     Validating and joining the feeds happens once; spine and features read the
     written table, which also cuts the lineage before the as-of join.
     """
-    joined = events.silver_events_join(spark, data_dir)
-    feature_table = features.write_feature_table(spark, joined, features.feature_table_path(spark, data_dir))
-    return events.spine_of(joined), feature_table
+    events_path = common.run_folder(spark, data_dir, "silver", "events")
+    feature_path = features.feature_table_path(spark, data_dir)
+    joined = events.write_joined_events(spark, data_dir, events_path)
+    feature_table = features.write_feature_table(spark, joined, feature_path)
+    return events.spine_of(joined), feature_table, {"spine_table": events_path, "feature_table": feature_path, "label_column": P.LABEL}
 
 
 def joined_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(spine, spine joined with the written machine feature table)."""
-    spine, feature_table = spine_and_features(spark, data_dir)
+    spine, feature_table, _ = spine_and_features(spark, data_dir)
     return spine, point_in_time_rows(spine, feature_table)
 
 
@@ -91,7 +94,7 @@ def publish_training_set(
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(report, "row_count_reconciliation"))
     balance = [(v, int(stats[k])) for v, k in ((None, "__label_null"), (0, "__label_0"), (1, "__label_1"))]
     spark.createDataFrame(
-        [(v, c, round(100.0 * c / n, 2) if n else None) for v, c in balance if c],
+        [(v, c, float((Decimal(100 * c) / n).quantize(Decimal("0.01"), ROUND_HALF_UP)) if n else None) for v, c in balance if c],
         "is_defective bigint, n_rows bigint, pct double",
     ).coalesce(1).write.mode("overwrite").parquet(os.path.join(report, "class_balance"))
     return version
@@ -118,12 +121,7 @@ def training_set_from_feeds(
 
 def build_training_set(spark: SparkSession, data_dir: str, root: str) -> int:
     """Publish the next training-set version built from the feeds in ``data_dir``."""
-    info = {
-        "spine_table": events.spine_table(spark, data_dir),
-        "feature_table": features.feature_table_path(spark, data_dir),
-        "label_column": P.LABEL,
-    }
-    spine, feature_table = spine_and_features(spark, data_dir)
+    spine, feature_table, info = spine_and_features(spark, data_dir)
     return publish_training_set(spark, spine, feature_table, root, info)
 
 

@@ -86,7 +86,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.best_threshold(threshold_sweep(spark, data_dir), VERSION)
+    return metrics.best_threshold(metrics.sweep_fractions(spark, scored_outcomes(spark, data_dir), VERSION, SCORE, P.LABEL), VERSION)
 
 
 def delayed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +104,9 @@ def delayed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_versions(outcomes: DataFrame, champion: int | None, challenger: int) -> DataFrame:
-    """Promotion decision: the challenger must beat the champion's AUC-PR strictly,
-    both measured on units scored by both; without a champion it wins outright."""
+def compare_versions(outcomes: DataFrame, champion: int | None, challenger: int, min_delta: float = 0.0) -> DataFrame:
+    """Promotion decision: the challenger must beat the champion's AUC-PR by more than
+    ``min_delta``, both measured on units scored by both; without a scored champion it wins outright."""
     chall = outcomes.where(F.col("model_version") == challenger)
     champ = None if champion is None else outcomes.where(F.col("model_version") == champion)
     spark = outcomes.sparkSession
@@ -114,7 +114,7 @@ def compare_versions(outcomes: DataFrame, champion: int | None, challenger: int)
         n_units = chall.select(P.UNIT).distinct().count()
         chall_pr = metrics.auc(metrics.score_points(chall, VERSION, SCORE, P.LABEL), VERSION).first()
         return spark.createDataFrame(
-            [(champion, challenger, n_units, None, None if chall_pr is None else chall_pr["auc_pr"], None, True)],
+            [(None, challenger, n_units, None, None if chall_pr is None else chall_pr["auc_pr"], None, True)],
             _DECISION_SCHEMA,
         )
     chall_units = chall.select(P.UNIT).distinct()
@@ -127,7 +127,7 @@ def compare_versions(outcomes: DataFrame, champion: int | None, challenger: int)
     }
     champ_pr, chall_pr = scores.get(champion), scores.get(challenger)
     delta = None if champ_pr is None or chall_pr is None else chall_pr - champ_pr
-    promote = delta is not None and delta > 0
+    promote = delta is not None and delta > min_delta
     return spark.createDataFrame(
         [(champion, challenger, common_units.count(), champ_pr, chall_pr, delta, promote)], _DECISION_SCHEMA
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +48,14 @@ def spine_of(events: DataFrame) -> DataFrame:
 
 def silver_events_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined events table, written and read back."""
-    folder = common.workspace(spark, data_dir, "silver", "events")
+    return write_joined_events(spark, data_dir, common.run_folder(spark, data_dir, "silver", "events"))
+
+
+def write_joined_events(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the joined events of the feeds to ``path`` and read them back."""
     events = joined_events(spark, data_dir)
-    events.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(events.schema).parquet(folder)
+    events.write.parquet(path)
+    return spark.read.schema(events.schema).parquet(path)
 
 
 def delayed_label_join_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,14 +112,6 @@ def gold_defect_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spine_of(joined_events(spark, data_dir))
 
 
-def events_table(spark: SparkSession, data_dir: str) -> str:
-    return common.workspace(spark, data_dir, "silver", "events")
-
-
-def spine_table(spark: SparkSession, data_dir: str) -> str:
-    return os.path.join(common.workspace(spark, data_dir, "gold"), "spine")
-
-
 # Expected-result SQL (DuckDB) for the tests: the same results stated directly.
 SILVER_EVENTS_JOIN_SQL = common.JOINED_EVENTS_SQL
 

@@ -55,7 +55,8 @@ def machine_features(events_df: DataFrame, collapse: bool) -> DataFrame:
 
 
 def feature_table_path(spark: SparkSession, data_dir: str) -> str:
-    return os.path.join(common.workspace(spark, data_dir, "gold"), "machine_features")
+    """A new folder for one full refresh of the feature table."""
+    return common.run_folder(spark, data_dir, "gold", "machine_features")
 
 
 def write_feature_table(spark: SparkSession, events_df: DataFrame, path: str) -> DataFrame:

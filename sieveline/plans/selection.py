@@ -10,6 +10,7 @@ the way one would query a run log.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -17,16 +18,19 @@ from dataclasses import replace
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sieveline import presets as P
-from sieveline.operators import metrics, snapshots, splits, training
+from sieveline.operators import metrics, splits, training
 from sieveline.operators.training import LogisticParams
 from sieveline.plans import common, datasets, evaluation
 from sieveline.plans import training as jobs
 
+log = logging.getLogger(__name__)
+
 GRID = tuple(
     LogisticParams(reg_param=r, elastic_net_param=e, max_iter=100)
     for r in (0.001, 0.01, 0.1)
@@ -46,7 +50,7 @@ def evaluate_scores(spark: SparkSession, scored: DataFrame, group: list[str]) ->
     weighted = metrics.weighted(
         metrics.class_metrics(metrics.confusion_counts(scored, group, P.LABEL, "prediction"), group), group
     )
-    best = metrics.best_threshold(metrics.threshold_sweep(spark, scored, group, SCORE, P.LABEL), group)
+    best = metrics.best_threshold(metrics.sweep_fractions(spark, scored, group, SCORE, P.LABEL), group)
     return (
         aucs.join(weighted.drop("n_rows"), group)
         .join(best.select(*group, F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1")), group)
@@ -185,17 +189,20 @@ def grid_search(spark: SparkSession, split_df: DataFrame, folder: str, grid=GRID
     roles = jobs.roles_for(train)
     weighted = splits.with_class_weights(train, P.LABEL, jobs.WEIGHT)
     preprocessing = training.fit_preprocessing(weighted, roles)
-    prepared_train = preprocessing.transform(training.prepare(weighted, roles)).persist(StorageLevel.MEMORY_AND_DISK)
-    prepared_val = preprocessing.transform(
-        training.prepare(splits.single_split(split_df, "validation"), roles)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only what the fits and their scores read is cached, not the whole rows.
+    prepared_train = preprocessing.transform(training.prepare(weighted, roles)).select(P.LABEL, jobs.WEIGHT, training.FEATURES)
+    prepared_val = preprocessing.transform(training.prepare(splits.single_split(split_df, "validation"), roles)).select(
+        P.LABEL, training.FEATURES
+    )
+    prepared_train, prepared_val = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (prepared_train, prepared_val))
     try:
         def fit_point(i: int, params: LogisticParams):
             try:
                 fitted = training.fit_logistic(prepared_train, params, P.LABEL, jobs.WEIGHT)
                 fitted.write().overwrite().save(os.path.join(folder, f"point={i}"))
                 return i, LogisticRegressionModel.load(os.path.join(folder, f"point={i}"))
-            except Exception:  # a failed point is recorded and skipped
+            except Exception:  # the search goes on without the point, which is marked as failed
+                log.exception("grid point %d (%s) failed", i, params)
                 return i, None
 
         # Points are independent: a few run at once, each fit being a series of small jobs.
@@ -273,7 +280,7 @@ def grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _grid_table(spark, data_dir)
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:  # not searched yet
         return hyperparameter_grid_search(spark, data_dir)
 
 
@@ -329,9 +336,12 @@ PROMOTION_SCHEMA = (
 
 
 def promotion(
-    spark: SparkSession, split_df: DataFrame, results: DataFrame, versions: DataFrame, folder: str
+    spark: SparkSession, split_df: DataFrame, results: DataFrame, versions: DataFrame, folder: str, min_delta: float = 0.0
 ) -> DataFrame:
-    """Refit the candidate and the champion's parameters on train + validation and compare on test."""
+    """Refit the candidate and the champion's parameters on train + validation and compare on test.
+
+    The candidate is promoted if it gains more than ``min_delta`` AUC-PR, or if there is no champion.
+    """
     params, threshold = candidate(results)
     grid_index = leaderboard(results).where("candidate").first()["grid_index"]
     train_val = splits.mode_union(split_df, "train_val")
@@ -365,7 +375,7 @@ def promotion(
     chall_pr = aucs["challenger"]["auc_pr"]
     champ_pr = aucs["champion"]["auc_pr"] if "champion" in aucs else None
     delta = None if champ_pr is None or chall_pr is None else chall_pr - champ_pr
-    promote = champ_row is None or (delta is not None and delta > 0)
+    promote = champ_row is None or (delta is not None and delta > min_delta)
     return spark.createDataFrame(
         [
             (
@@ -409,7 +419,7 @@ def champion_challenger_promotion(spark: SparkSession, data_dir: str) -> DataFra
 def promotion_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         return spark.read.parquet(_promotion_table(spark, data_dir))
-    except Exception:
+    except AnalysisException:  # not decided yet
         return champion_challenger_promotion(spark, data_dir)
 
 
@@ -428,42 +438,57 @@ def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 BASELINE_EXTRA = "prediction bigint, prob_defective double, model_version bigint, inference_timestamp timestamp"
 
 
+BASELINE_HISTORY = "model_version bigint, threshold double, test_auc_pr double, n_rows bigint, published_at timestamp"
+
+
+def baseline_root(spark: SparkSession, data_dir: str) -> str:
+    return os.path.join(common.workspace(spark, data_dir, "monitoring"), "baseline")
+
+
+def baseline_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per promoted model whose baseline was published."""
+    try:
+        return spark.read.schema(BASELINE_HISTORY).parquet(os.path.join(root, "history"))
+    except AnalysisException:  # nothing was published yet
+        return spark.createDataFrame([], BASELINE_HISTORY)
+
+
 def publish_baseline(
     spark: SparkSession,
     fitted: jobs.FittedModel,
     test: DataFrame,
-    model_version: int,
+    versions: DataFrame,
     root: str,
-    test_metrics: dict,
+    test_auc_pr: float | None,
 ) -> DataFrame:
-    """Overwrite the monitoring baseline with the scored test rows and append its manifest row."""
+    """Overwrite the monitoring baseline with the scored test rows and record the promoted model.
+
+    The model gets the number after the highest one that the registry or an
+    earlier promotion used.
+    """
+    used = versions.select("model_version").union(baseline_history(spark, root).select("model_version"))
+    model_version = (used.agg(F.max("model_version")).first()[0] or 0) + 1
     scored = training.score(fitted.model, test, fitted.roles, fitted.params.threshold)
-    rows = scored.select(
+    path = os.path.join(root, "rows")
+    scored.select(
         *datasets.TRAINING_COLUMNS,
         "prediction",
         "prob_defective",
         F.lit(model_version).cast("bigint").alias("model_version"),
         F.current_timestamp().alias("inference_timestamp"),
-    )
-    version = snapshots.publish(
-        spark,
-        root,
-        rows,
-        time_column=P.INSPECTION_TIME,
-        feature_count=len(datasets.TRAINING_COLUMNS) - 4,
-        info={
-            "model_version": str(model_version),
-            "threshold": str(fitted.params.threshold),
-            "test_auc_pr": None if test_metrics.get("auc_pr") is None else str(test_metrics["auc_pr"]),
-            "in_sample": "true",
-        },
-    )
-    return snapshots.read_version(spark, root, version)
+    ).write.mode("overwrite").parquet(path)
+    baseline = spark.read.parquet(path)
+    published = (model_version, fitted.params.threshold, test_auc_pr, baseline.count(), dt.datetime.now(dt.timezone.utc))
+    spark.createDataFrame([published], BASELINE_HISTORY).coalesce(1).write.mode("append").parquet(os.path.join(root, "history"))
+    return baseline
+
 
+def monitoring_baseline(spark: SparkSession, data_dir: str, decision: Row | None = None) -> DataFrame:
+    """On promotion, the test rows scored by the refitted winner; empty without promotion.
 
-def monitoring_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On promotion, the test rows scored by the refitted winner; empty without promotion."""
-    decision = promotion_decision(spark, data_dir).first()
+    ``decision`` is a row with ``promote`` and ``challenger_auc_pr``; by default the last promotion's.
+    """
+    decision = decision or promotion_decision(spark, data_dir).first()
     split_df = jobs.split_rows(spark, data_dir)
     if not decision["promote"]:
         schema = StructType(
@@ -472,15 +497,13 @@ def monitoring_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     params, threshold = candidate(grid_results(spark, data_dir))
     fitted = refit_all(spark, split_df, params, jobs.model_root(spark, data_dir, "final_refit"))
-    next_version = common.model_versions(spark, data_dir).agg(F.max("model_version")).first()[0]
-    root = os.path.join(common.workspace(spark, data_dir, "monitoring"), "baseline")
     return publish_baseline(
         spark,
         fitted,
         splits.single_split(split_df, "test"),
-        (next_version or 0) + 1,
-        root,
-        {"auc_pr": decision["challenger_auc_pr"]},
+        common.model_versions(spark, data_dir),
+        baseline_root(spark, data_dir),
+        decision["challenger_auc_pr"],
     )
 
 
@@ -504,14 +527,13 @@ def retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     if decision["promote"]:
         params, _ = candidate(results)
         fitted = refit_all(spark, split_df, params, os.path.join(folder, "model"))
-        next_version = common.model_versions(spark, data_dir).agg(F.max("model_version")).first()[0]
         baseline = publish_baseline(
             spark,
             fitted,
             splits.single_split(split_df, "test"),
-            (next_version or 0) + 1,
-            os.path.join(common.workspace(spark, data_dir, "monitoring"), "baseline"),
-            {"auc_pr": decision["challenger_auc_pr"]},
+            common.model_versions(spark, data_dir),
+            baseline_root(spark, data_dir),
+            decision["challenger_auc_pr"],
         )
         published = baseline.count()
     return spark.createDataFrame(

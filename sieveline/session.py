@@ -24,17 +24,15 @@ def storage_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for tables and checkpoints")
         # A single-machine session without a configured folder gets a fresh scratch folder.
-        root = tempfile.mkdtemp(prefix="sieveline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sieveline-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
 # Version of the table and checkpoint layout below the storage root. It changes
 # whenever a stage's tables or checkpoints change shape, so a stream never
 # resumes from a checkpoint written for another layout.
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:

@@ -9,11 +9,18 @@ cannot change column types.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+MAX_FILE_AGE = "36500d"
+# Spark's setting for how many micro-batches a finished query still reports; the default keeps 100.
+PROGRESS_KEPT = "spark.sql.streaming.numRecentProgressUpdates"
+MOST_BATCHES = 100_000
+
 
 def read_landed(
     spark: SparkSession,
@@ -24,7 +31,8 @@ def read_landed(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream over the files landing in ``source`` (each file read once)."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    # By default the source skips files a week older than the newest one; late files must not be lost.
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
@@ -32,6 +40,12 @@ def read_landed(
     return reader.load(source)
 
 
+def file_or_folder(path: str) -> str:
+    """A pattern that matches ``path`` alone; as a pattern, the file source takes a single file as well as a folder."""
+    folder, name = os.path.split(path)
+    return os.path.join(folder, f"[{name[0]}]{name[1:]}")
+
+
 def with_ingestion_time(stream: DataFrame, column: str = "ingestion_timestamp") -> DataFrame:
     """Add the time the row was appended; every other value stays as landed."""
     return stream.withColumn(column, F.current_timestamp())
@@ -47,6 +61,8 @@ def append_to_table(stream: DataFrame, sink: str, checkpoint: str, partition_by:
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if int(stream.sparkSession.conf.get(PROGRESS_KEPT)) < MOST_BATCHES:
+        stream.sparkSession.conf.set(PROGRESS_KEPT, str(MOST_BATCHES))
     query = writer.start(sink)
     query.awaitTermination()
     return query

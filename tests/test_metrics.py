@@ -25,7 +25,7 @@ def test_golden_metrics(spark):
     w = metrics.weighted(metrics.class_metrics(metrics.confusion_counts(df, G, "is_defective", "prediction"), G), G).first()
     for c in ("accuracy", "weighted_f1", "weighted_precision", "weighted_recall"):
         assert w[c] == pytest.approx(0.666667, abs=1e-6)
-    best = metrics.best_threshold(metrics.threshold_sweep(spark, df, G, "prob_defective", "is_defective"), G).first()
+    best = metrics.best_threshold(metrics.sweep_fractions(spark, df, G, "prob_defective", "is_defective"), G).first()
     assert best["threshold"] == pytest.approx(0.11) and best["f1"] == pytest.approx(0.75)
 
 
@@ -110,3 +110,21 @@ def test_promotion_decision_rules(spark):
     assert not tie["promote"]
     cold = evaluation.compare_versions(df, None, 2).first()
     assert cold["promote"] and cold["champion_auc_pr"] is None
+
+
+def test_best_threshold_compares_fractions_not_doubles(spark):
+    # The second F1 is larger by less than a double can show.
+    n = 10**17
+    rows = [("m", 0.1, 1.0, 1.0, 1.0, n - 1, n), ("m", 0.2, 1.0, 1.0, 1.0, n, n + 1), ("m", 0.3, 1.0, 1.0, 1.0, n, n + 1), ("m", 0.4, None, None, None, None, 0)]
+    table = spark.createDataFrame(rows, "g string, threshold double, f1 double, precision double, recall double, f1_of long, f1_per long")
+    assert metrics.best_threshold(table, ["g"]).first()["threshold"] == 0.2
+
+
+def test_a_champion_without_scores_is_null_and_a_small_gain_can_be_refused(spark):
+    rows = [("u1", 2, 0.9, 1), ("u2", 2, 0.1, 0)]
+    challenger = spark.createDataFrame(rows, "unit_id string, model_version long, prob_defective double, is_defective long")
+    assert evaluation.compare_versions(challenger, 1, 2).first()["champion_version"] is None
+    champion = spark.createDataFrame([("u1", 1, 0.1, 1), ("u2", 1, 0.9, 0)], challenger.schema)
+    both = challenger.union(champion)
+    assert evaluation.compare_versions(both, 1, 2).first()["promote"]
+    assert not evaluation.compare_versions(both, 1, 2, min_delta=0.9).first()["promote"]

@@ -2,6 +2,7 @@ import os
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sieveline import presets as P
@@ -29,3 +30,17 @@ def test_grid_metrics_equal_a_recomputation_from_the_saved_points(spark, sf_smal
         val = metrics.auc(metrics.score_points(scored, ["g"], "prob_defective", P.LABEL), ["g"]).first()
         assert results[i].val_auc_pr == pytest.approx(val["auc_pr"], abs=1e-12)
         assert results[i].gap_auc_pr == pytest.approx(results[i].train_auc_pr - results[i].val_auc_pr, abs=1e-12)
+
+
+def test_a_promotion_overwrites_the_baseline_and_numbers_models_apart(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(selection, "candidate", lambda results: (LogisticParams(0.1, 0.0, 5), 0.5))
+    monkeypatch.setattr(selection, "grid_results", lambda spark, data_dir: None)
+    won = Row(promote=True, challenger_auc_pr=0.4)
+    versions = []
+    for _ in range(2):
+        baseline = selection.monitoring_baseline(spark, sf_small, won)
+        assert baseline.count() == splits.single_split(jobs.split_rows(spark, sf_small), "test").count()
+        versions += [r[0] for r in baseline.select("model_version").distinct().collect()]
+    registered = spark.read.parquet(os.path.join(sf_small, "model_versions.parquet")).agg(F.max("model_version")).first()[0]
+    assert versions == [registered + 1, registered + 2]
+    assert selection.monitoring_baseline(spark, sf_small, Row(promote=False, challenger_auc_pr=0.4)).count() == 0

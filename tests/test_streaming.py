@@ -80,3 +80,37 @@ def test_ingest_names_the_landed_file_when_records_do_not(spark, tmp_path):
     ingest.ingest_files(spark, land, spark.createDataFrame([], schema).schema, sink, ckpt, source_file_column="source_file")
     rows = spark.read.parquet(sink).collect()
     assert len(rows) == 2 and all(r.source_file.endswith(".json") for r in rows)
+
+
+def landed_label(name: str) -> tuple:
+    return (name, 1, "2024-01-02", f"{name}.json", T0)
+
+
+def test_feed_as_one_file_or_as_a_folder_gives_the_same_rows(spark, sf_small, tmp_path):
+    for name in ("inspections", "defect_labels"):
+        spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for ingest_feed in (etl.bronze_inspections_ingest, etl.bronze_labels_ingest):
+        whole, parts = (ingest_feed(spark, d).drop("ingestion_timestamp") for d in (sf_small, str(tmp_path)))
+        assert whole.count() > 0 and whole.exceptAll(parts).count() == parts.exceptAll(whole).count() == 0
+
+
+def test_a_file_with_an_old_modification_time_is_ingested(spark, tmp_path):
+    land, sink, ckpt = (str(tmp_path / p) for p in ("land", "sink", "ckpt"))
+    spark.createDataFrame([landed_label("U1")], P.RAW_LABEL_SCHEMA).coalesce(1).write.json(land)
+    ingest.ingest_files(spark, land, P.RAW_LABEL_SCHEMA, sink, ckpt)
+    before = {f.name for f in (tmp_path / "land").glob("*.json")}
+    spark.createDataFrame([landed_label("U2")], P.RAW_LABEL_SCHEMA).coalesce(1).write.mode("append").json(land)
+    for late in (f for f in (tmp_path / "land").glob("*.json") if f.name not in before):
+        os.utime(late, (late.stat().st_mtime - 30 * 86400,) * 2)
+    ingest.ingest_files(spark, land, P.RAW_LABEL_SCHEMA, sink, ckpt)
+    assert {r.unit_id for r in spark.read.parquet(sink).collect()} == {"U1", "U2"}
+
+
+def test_rule_counts_and_dropped_rows_are_on_record_after_a_refresh(spark, sf_small):
+    etl.etl_daily_refresh(spark, sf_small)
+    lay = etl.layout(spark, sf_small)
+    rows = spark.read.parquet(os.path.join(sf_small, "inspections.parquet")).count()
+    counts = etl.rule_counts(spark, lay).where("feed = 'inspections'").collect()
+    assert len(counts) == len(common.INSPECTION_RULES) and all(r["passed"] + r["failed"] == rows for r in counts)
+    report = etl.watermark_report(spark, lay)
+    assert report.agg(F.sum("inspection_rows")).first()[0] == common.clean_inspections(spark, sf_small).count()

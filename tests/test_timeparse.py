@@ -23,6 +23,8 @@ CASES = [
     ("05/03/2024 10:20:30", None),
     ("1709634030000", None),
     ("N/A", None),
+    ("2024-01-01T10:00:00+02:00\n", None),
+    ("2024-03-05\n", None),
     ("pending", None),
     ("", None),
     (" 2024-03-05", None),
