@@ -4,19 +4,38 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# Pieces whose ids a Python worker remembers (about 200 bytes each).
-REMEMBERED = 600_000
+# Pieces whose ids a Python worker remembers (about 150 bytes each).
+REMEMBERED = 500_000
 # A space before anything but a word's start: the text is then cut by this pattern's rule, not at every space.
 _LOOSE_SPACE = re.compile(r" (?=\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
 
 
+# Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, from code point 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_PROBES = ["word", "Tokenization,", "éàß.\nИЯ", "漢字.,", "one,\nTwo"]
+
+
+class _Memory(dict):
+    """Remembers what ``make`` returned for each key."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        self._make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._make(key)
+        return value
+
+
 class TextEncoder:
     """Encodes texts to little-endian 32-bit ids with a tokenizer file.
 
@@ -28,25 +47,56 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-        self._opening: dict[str, bytes] = {}
+        self._forget()
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        self._normalize = normalizer.normalize_str if normalizer else str
+        self._lowers = self._normalize(ascii_letters) == ascii_letters.lower()
+        self._plain_ascii = self._lowers or self._normalize(ascii_letters) == ascii_letters
+        # What a word's leading space becomes, and whether taking pieces apart gives this tokenizer's ids.
+        split = splitter.pre_tokenize_str(" a") if splitter else []
+        self._space, self._direct = split[0][0][:-1] if len(split) == 1 else " ", True
+        self._direct = b"".join(map(self._after_space, _PROBES)) == self._plain("".join(" " + p for p in _PROBES))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._pieces, self._words, self._signs = _Memory(self._after_space), _Memory(self._merge), _Memory(self._plain)
+
+    def _plain(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _merge(self, word: str) -> bytes:
+        """Ids of one word, as the splitter hands it to the model."""
+        return b"".join([t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(word)])
+
+    def _after_space(self, piece: str) -> bytes:
+        return self._take_apart(piece, self._space, " ")
 
-    def _learn(self, known: dict[str, bytes], prefix: str, pieces: set[str]) -> None:
-        new = list(pieces.difference(known))
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            encoded = self._tokenizer.encode_batch_fast([prefix + p for p in part], add_special_tokens=False)
-            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, encoded))
+    def _take_apart(self, piece: str, mark: str, before: str) -> bytes:
+        """Ids of a piece: words of letters, full stops and commas after a word, and single line breaks are tokens apart."""
+        if self._direct and piece:
+            head, line_break, rest = piece.partition("\n")
+            if head and rest and not head[-1].isspace() and not rest[0].isspace():
+                return self._take_apart(head, mark, before) + self._signs[line_break] + self._take_apart(rest, "", "")
+            word = piece.rstrip(".,")
+            letters = word
+            if word.isascii() and self._plain_ascii:
+                letters = word.lower() if self._lowers else word
+            elif word:
+                letters = self._normalize(word)
+            if word.isalpha() and letters.isalpha():
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
+                ids = self._words[mark + letters]
+                return ids if len(word) == len(piece) else ids + self._signs[piece[len(word) :]]
+        return self._plain(before + piece)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of little-endian unsigned 32-bit integers."""
-        if len(self._known) + len(self._opening) > REMEMBERED:
-            self._known, self._opening = {}, {}
+        if len(self._pieces) + len(self._words) > REMEMBERED:
+            self._forget()
         pieces = [_WORD_START.split(t) if _LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
-        self._learn(self._opening, "", {p[0] for p in pieces})
-        self._learn(self._known, " ", {w for p in pieces for w in p[1:]})
-        known = self._known.__getitem__
-        return [self._opening[p[0]] + b"".join(map(known, p[1:])) for p in pieces]
+        ids = self._pieces.__getitem__
+        return [self._take_apart(p[0], "", "") + b"".join(map(ids, p[1:])) for p in pieces]
 
 
 @lru_cache(maxsize=4)
