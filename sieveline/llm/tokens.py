@@ -13,7 +13,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Pieces whose ids a Python worker remembers (about 150 bytes each).
-REMEMBERED = 500_000
+REMEMBERED = 600_000
 # A space before anything but a word's start: the text is then cut by this pattern's rule, not at every space.
 _LOOSE_SPACE = re.compile(r" (?=\s|$)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -47,6 +47,8 @@ class TextEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        ids = np.arange(self._tokenizer.get_vocab_size(), dtype="<u4").tobytes()
+        self._id_bytes = [ids[i : i + 4] for i in range(0, len(ids), 4)]
         self._forget()
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         self._normalize = normalizer.normalize_str if normalizer else str
@@ -66,7 +68,7 @@ class TextEncoder:
 
     def _merge(self, word: str) -> bytes:
         """Ids of one word, as the splitter hands it to the model."""
-        return b"".join([t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(word)])
+        return b"".join([self._id_bytes[t.id] for t in self._tokenizer.model.tokenize(word)])
 
     def _after_space(self, piece: str) -> bytes:
         return self._take_apart(piece, self._space, " ")
