@@ -52,12 +52,6 @@ def spine_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return events.spine_of(joined), feature_table, {"spine_table": events_path, "feature_table": feature_path, "label_column": P.LABEL}
 
 
-def joined_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(spine, spine joined with the written machine feature table)."""
-    spine, feature_table, _ = spine_and_features(spark, data_dir)
-    return spine, point_in_time_rows(spine, feature_table)
-
-
 def publish_training_set(
     spark: SparkSession, spine: DataFrame, feature_table: DataFrame, root: str, info: dict[str, str]
 ) -> int:
@@ -173,6 +167,14 @@ def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def joined_training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(spine, spine joined with the machine features), from the tables behind the latest training set."""
+    root = ensure_first_version(spark, data_dir)
+    source = snapshots.manifest_row(spark, root, snapshots.latest_version(spark, root))
+    spine = events.spine_of(spark.read.parquet(source["spine_table"]))
+    return spine, point_in_time_rows(spine, features.read_feature_table(spark, source["feature_table"]))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count of every column of the point-in-time joined rows, before filtering."""
     _, joined = joined_training_rows(spark, data_dir)

@@ -59,6 +59,10 @@ def feature_table_path(spark: SparkSession, data_dir: str) -> str:
     return common.run_folder(spark, data_dir, "gold", "machine_features")
 
 
+def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(path, "data"))
+
+
 def write_feature_table(spark: SparkSession, events_df: DataFrame, path: str) -> DataFrame:
     """Write the keyed feature table (full refresh) and record key counts beside it.
 
@@ -73,7 +77,7 @@ def write_feature_table(spark: SparkSession, events_df: DataFrame, path: str) ->
         .to(FEATURE_SCHEMA)
     )
     keyed.write.mode("overwrite").parquet(os.path.join(path, "data"))
-    written = spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(path, "data"))
+    written = read_feature_table(spark, path)
     inputs = events_df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col(P.MACHINE).isNull() | F.col(P.INSPECTION_TIME).isNull()).alias("null_keys"),
