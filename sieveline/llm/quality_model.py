@@ -118,7 +118,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     names = list(shares(F.col("of")))
     sample = sample.select("doc_id", "label", "of", array_to_vector(F.array(*[F.col(f"of.{n}") for n in names])).alias("features"))
     # One small, ordered partition: the forest's draws then do not depend on how the table was split.
-    sample = cut_lineage(sample.coalesce(1).sortWithinPartitions("doc_id"))
+    # It takes a shuffle of the sample; coalescing would scan all documents in one task too.
+    sample = cut_lineage(sample.repartition(1).sortWithinPartitions("doc_id"))
     # Weights undo the even sampling, so that scores are probabilities in the labelled texts.
     drawn = dict(sample.groupBy("label").count().collect())
     weight = F.when(F.col("label") == 1, F.lit(counts.get(1.0, 0) / drawn.get(1.0, 1))).otherwise(F.lit(counts.get(0.0, 0) / drawn.get(0.0, 1)))
