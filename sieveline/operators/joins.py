@@ -86,7 +86,7 @@ def asof_join(
     spine_time: str,
     feature_time: str,
     feature_columns: Sequence[str],
-    bucket_seconds: int = 86_400,
+    bucket_seconds: int = 3_600,
 ) -> DataFrame:
     """Backward point-in-time join.
 
@@ -95,7 +95,7 @@ def asof_join(
     from an older row); without one the features are null. Row count is kept.
 
     Plan: spine and feature rows are unioned and partitioned by (key, time
-    bucket), so a hot key is spread over many tasks. The last feature row of
+    bucket), an hour by default, so a hot key is spread over many tasks. The last feature row of
     each earlier bucket is carried into the bucket as a context row; that
     carry table holds one row per (key, bucket), so it grows with the time span,
     not with the data volume. Inside a bucket one ordered pass with a growing

@@ -5,10 +5,10 @@ the model version) and compute over every row, never a sample.
 
 Curves need counts of rows scoring at or above each distinct score. A single
 ordered window over all scores would run in one task, so the scores are cut
-into ``SCORE_BUCKETS`` ordered ranges: prefix sums run inside each range in
-parallel, and each range adds the totals of the higher ranges, taken from a
-table of at most (groups x buckets) rows joined back (broadcast by adaptive
-execution when it is small).
+into narrow ordered ranges and prefix sums run inside each range in parallel.
+Models of rare events crowd their scores near zero, hence a million ranges. Their
+own prefix sums are taken the same way, inside each of ``SCORE_PARTS`` parts, so
+no window ever holds more than one range's scores or ``SCORE_PARTS`` totals.
 """
 
 from __future__ import annotations
@@ -18,15 +18,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SCORE_BUCKETS = 1024
+SCORE_PARTS = 1024  # parts of the score scale, and ranges in each part
 SWEEP_STEPS = 100
 CALIBRATION_BINS = 10
 
 
-def _score_bucket(score: Column) -> Column:
-    """Monotone bucket of a probability score; scores outside [0, 1] go to the end buckets."""
-    b = F.floor(score * F.lit(SCORE_BUCKETS)).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(SCORE_BUCKETS - 1))
+def _score_range(score: Column) -> Column:
+    """Monotone range number of a probability score; scores outside [0, 1] go to the end ranges."""
+    last = SCORE_PARTS * SCORE_PARTS - 1
+    return F.least(F.greatest(F.floor(score * F.lit(last + 1)), F.lit(0)), F.lit(last)).cast("int")
+
+
+def _with_higher(totals: DataFrame, within: Sequence[str], order: str, pos: str, neg: str) -> DataFrame:
+    """Add ``pos`` and ``neg``: the totals of the rows with a higher ``order`` in the same ``within``."""
+    higher = Window.partitionBy(*within).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumns({name: F.coalesce(F.sum(c).over(higher), F.lit(0)) for name, c in ((pos, "__pos"), (neg, "__neg"))})
 
 
 def score_points(df: DataFrame, group: Sequence[str], score: str, label: str) -> DataFrame:
@@ -42,26 +48,28 @@ def score_points(df: DataFrame, group: Sequence[str], score: str, label: str) ->
             F.count_if(F.col(label) == 1).alias("pos"),
             F.count_if(F.col(label) == 0).alias("neg"),
         )
-        .withColumn("__bucket", _score_bucket(F.col("threshold")))
-    )
-    per_bucket = per_score.groupBy(*group, "__bucket").agg(
-        F.sum("pos").alias("__bpos"), F.sum("neg").alias("__bneg")
+        .withColumn("__range", _score_range(F.col("threshold")))
     )
-    higher = Window.partitionBy(*group).orderBy(F.col("__bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    part = F.floor(F.col("__range") / SCORE_PARTS).cast("int").alias("__part")
+    ranges = per_score.groupBy(*group, part, "__range").agg(F.sum("pos").alias("__pos"), F.sum("neg").alias("__neg"))
+    parts = ranges.groupBy(*group, "__part").agg(F.sum("__pos").alias("__pos"), F.sum("__neg").alias("__neg"))
     whole = Window.partitionBy(*group)
-    offsets = per_bucket.select(
+    parts = _with_higher(parts, group, "__part", "__part_pos", "__part_neg").select(
+        *group, "__part", "__part_pos", "__part_neg", F.sum("__pos").over(whole).alias("n_pos"), F.sum("__neg").over(whole).alias("n_neg")
+    )
+    ranges = _with_higher(ranges, [*group, "__part"], "__range", "__range_pos", "__range_neg")
+    offsets = ranges.join(parts, [*group, "__part"]).select(
         *group,
-        "__bucket",
-        F.coalesce(F.sum("__bpos").over(higher), F.lit(0)).alias("__opos"),
-        F.coalesce(F.sum("__bneg").over(higher), F.lit(0)).alias("__oneg"),
-        F.sum("__bpos").over(whole).alias("n_pos"),
-        F.sum("__bneg").over(whole).alias("n_neg"),
+        "__range",
+        (F.col("__part_pos") + F.col("__range_pos")).alias("__higher_pos"),
+        (F.col("__part_neg") + F.col("__range_neg")).alias("__higher_neg"),
+        "n_pos",
+        "n_neg",
     )
-    # At most groups x SCORE_BUCKETS rows. With few groups adaptive execution
-    # broadcasts it from its measured size; with many it stays a hash join.
-    joined = per_score.join(offsets, [*group, "__bucket"])
+    # Adaptive execution broadcasts the offsets if they turn out small.
+    joined = per_score.join(offsets, [*group, "__range"])
     within = (
-        Window.partitionBy(*group, "__bucket")
+        Window.partitionBy(*group, "__range")
         .orderBy(F.col("threshold").desc())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -70,8 +78,8 @@ def score_points(df: DataFrame, group: Sequence[str], score: str, label: str) ->
         "threshold",
         "pos",
         "neg",
-        (F.col("__opos") + F.sum("pos").over(within)).alias("tp"),
-        (F.col("__oneg") + F.sum("neg").over(within)).alias("fp"),
+        (F.col("__higher_pos") + F.sum("pos").over(within)).alias("tp"),
+        (F.col("__higher_neg") + F.sum("neg").over(within)).alias("fp"),
         "n_pos",
         "n_neg",
     )

@@ -6,7 +6,7 @@ and month), computed by the distributed operators in ``operators.metrics``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieveline import presets as P
@@ -107,30 +107,22 @@ def delayed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_versions(outcomes: DataFrame, champion: int | None, challenger: int, min_delta: float = 0.0) -> DataFrame:
     """Promotion decision: the challenger must beat the champion's AUC-PR by more than
     ``min_delta``, both measured on units scored by both; without a scored champion it wins outright."""
-    chall = outcomes.where(F.col("model_version") == challenger)
-    champ = None if champion is None else outcomes.where(F.col("model_version") == champion)
-    spark = outcomes.sparkSession
-    if champ is None or champ.limit(1).count() == 0:
-        n_units = chall.select(P.UNIT).distinct().count()
-        chall_pr = metrics.auc(metrics.score_points(chall, VERSION, SCORE, P.LABEL), VERSION).first()
-        return spark.createDataFrame(
-            [(None, challenger, n_units, None, None if chall_pr is None else chall_pr["auc_pr"], None, True)],
-            _DECISION_SCHEMA,
-        )
-    chall_units = chall.select(P.UNIT).distinct()
-    champ_units = champ.select(P.UNIT).distinct()
-    common_units = chall_units.join(champ_units, P.UNIT, "left_semi")
-    rows = chall.join(champ_units, P.UNIT, "left_semi").unionByName(champ.join(chall_units, P.UNIT, "left_semi"))
-    scores = {
-        r["model_version"]: r["auc_pr"]
-        for r in metrics.auc(metrics.score_points(rows, VERSION, SCORE, P.LABEL), VERSION).collect()
-    }
-    champ_pr, chall_pr = scores.get(champion), scores.get(challenger)
+    version, of_unit = F.col("model_version"), Window.partitionBy(P.UNIT)
+    rivals = outcomes.where(version.isin([v for v in (champion, challenger) if v is not None]))
+    scored_by_both = F.bool_or(version.eqNullSafe(F.lit(champion))).over(of_unit) & F.bool_or(version == challenger).over(of_unit)
+    group = ["shared", *VERSION]
+    rows = rivals.withColumn("shared", scored_by_both)
+    aucs = metrics.auc(metrics.score_points(rows, group, SCORE, P.LABEL), group)
+    units = rows.groupBy(*group).agg(F.count_distinct(P.UNIT).alias("n_units"))
+    found = {(r["shared"], r["model_version"]): r for r in units.join(aucs, group, "left").collect()}  # four rows at most
+    if not any(v == champion for _, v in found):
+        champion = None
+    theirs, own = found.get((True, champion)), found.get((champion is not None, challenger))
+    champ_pr, chall_pr = (None if r is None else r["auc_pr"] for r in (theirs, own))
     delta = None if champ_pr is None or chall_pr is None else chall_pr - champ_pr
-    promote = delta is not None and delta > min_delta
-    return spark.createDataFrame(
-        [(champion, challenger, common_units.count(), champ_pr, chall_pr, delta, promote)], _DECISION_SCHEMA
-    )
+    promote = champion is None or (delta is not None and delta > min_delta)
+    decision = (champion, challenger, 0 if own is None else own["n_units"], champ_pr, chall_pr, delta, promote)
+    return outcomes.sparkSession.createDataFrame([decision], _DECISION_SCHEMA)
 
 
 _DECISION_SCHEMA = (

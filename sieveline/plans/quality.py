@@ -1,10 +1,10 @@
 """Silver validation jobs and data-quality reports over the landed feeds.
 
-The validation jobs write the flagged rows once, partitioned by the quarantine
-flag: the ``quarantined=false`` folder is the clean table and the
-``quarantined=true`` folder the quarantine table, so both outputs come from a
-single scan. Per-rule pass counts are gathered by ``observe`` during that same
-write and saved beside the tables.
+The validation jobs append the rows landed since their last run to one table,
+partitioned by the quarantine flag: the ``quarantined=false`` folder is the clean
+table and the ``quarantined=true`` folder the quarantine table, so both outputs
+come from a single scan. Per-rule pass counts are taken from the committed rows,
+so no stop can lose them, and saved beside the table.
 """
 
 from __future__ import annotations
@@ -12,49 +12,44 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sieveline import presets as P
 from sieveline.functions.rules import Rule
 from sieveline.operators import quality
 from sieveline.plans import common
+from sieveline.session import use_utc
+from sieveline.sources.tables import table_path
+from sieveline.streaming import ingest, validate
 
 
-def write_validated(
-    spark: SparkSession, flagged: DataFrame, rules: Sequence[Rule], feed: str, folder: str
+def _validate_landed(
+    spark: SparkSession, data_dir: str, table: str, feed: str, raw: T.StructType, rules: Sequence[Rule], time_column: str
 ) -> DataFrame:
-    """Write clean and quarantine tables plus per-rule counts; return the flagged rows."""
-    obs = Observation(f"rules_{feed}")
-    observed = flagged.observe(obs, *quality.rule_count_columns(rules)).drop(quality.RULE_RESULTS)
-    table = os.path.join(folder, "flagged")
-    observed.write.mode("overwrite").partitionBy(quality.QUARANTINED).parquet(table)
-    counts = obs.get
-    n = int(counts["__rows"])
-    metrics = spark.createDataFrame(
-        [(feed, r.name, int(counts[r.name]), n - int(counts[r.name])) for r in rules],
-        "feed string, rule string, passed bigint, failed bigint",
-    )
-    metrics.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "rule_counts"))
-    return spark.read.schema(observed.schema).parquet(table)
+    """Validate the files of ``table`` not seen yet; return every row validated so far with its flag."""
+    use_utc(spark)
+    folder = common.workspace(spark, data_dir, "silver", feed)
+    sink = os.path.join(folder, "validated")
+    source = ingest.file_or_folder(table_path(data_dir, table))
+    validate.validate_stream(spark, source, raw, rules, (time_column,), sink, os.path.join(folder, "checkpoint"))
+    parsed = [T.StructField(f.name, T.TimestampType()) if f.name == time_column else f for f in raw]
+    rows = spark.read.schema(validate.silver_schema(T.StructType(parsed))).parquet(sink)
+    quality.rule_counts(rows, rules, feed).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "rule_counts"))
+    return rows
 
 
 def silver_inspections_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inspection row with its parsed time and quarantine flag; clean and quarantine tables written."""
-    flagged = quality.with_rule_results(
-        quality.parse_times(common.inspections(spark, data_dir), (P.INSPECTION_TIME,)), common.INSPECTION_RULES
+    """Every inspection row with its parsed time and quarantine flag; newly landed files are added on each run."""
+    return _validate_landed(
+        spark, data_dir, "inspections", "inspections", P.RAW_INSPECTION_SCHEMA, common.INSPECTION_RULES, P.INSPECTION_TIME
     )
-    folder = common.workspace(spark, data_dir, "silver", "inspections")
-    return write_validated(spark, flagged, common.INSPECTION_RULES, "inspections", folder)
 
 
 def silver_labels_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label row with its parsed time and quarantine flag; clean and quarantine tables written."""
-    flagged = quality.with_rule_results(
-        quality.parse_times(common.labels(spark, data_dir), (P.LABEL_TIME,)), common.LABEL_RULES
-    )
-    folder = common.workspace(spark, data_dir, "silver", "labels")
-    return write_validated(spark, flagged, common.LABEL_RULES, "labels", folder)
+    """Every label row with its parsed time and quarantine flag; newly landed files are added on each run."""
+    return _validate_landed(spark, data_dir, "defect_labels", "labels", P.RAW_LABEL_SCHEMA, common.LABEL_RULES, P.LABEL_TIME)
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -67,12 +68,13 @@ def model_training_job(
     reg_param: float = 0.001,
     elastic_net_param: float = 0.5,
     max_iter: int = 100,
+    version: int = 0,
 ) -> DataFrame:
-    """Fit one model on a training mode, save it with its reports and return a summary row."""
+    """Fit one model on a training mode of a training-set version, save it with its reports and return a summary row."""
     params = LogisticParams(reg_param, elastic_net_param, max_iter)
-    split_df = jobs.split_rows(spark, data_dir)
+    split_df = jobs.split_rows(spark, data_dir, version)
     rows = splits.mode_union(split_df, mode)
-    path = jobs.model_root(spark, data_dir, f"{mode}_{reg_param}_{elastic_net_param}_{max_iter}")
+    path = jobs.model_root(spark, data_dir, jobs.fit_name(mode, params, version))
     fitted = jobs.fit(rows, params, os.path.join(path, "model"))
     jobs.coefficient_table(spark, fitted).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
     spark.createDataFrame([fitted.convergence], jobs.CONVERGENCE_SCHEMA).coalesce(1).write.mode(
@@ -149,17 +151,17 @@ def evaluate_model(
 
 
 def model_evaluation_job(
-    spark: SparkSession, data_dir: str, split: str = "test", model_path: str | None = None
+    spark: SparkSession, data_dir: str, split: str = "test", model_path: str | None = None, version: int = 0
 ) -> DataFrame:
-    """Evaluate a saved model (by default the train-mode model) on validation or test."""
+    """Evaluate a saved model (by default the train-mode model) on a training-set version's validation or test rows."""
     if split not in ("validation", "test"):
         raise ValueError(f"evaluation split must be validation or test, not {split!r}")
     if model_path is None:
-        model_path = model_training_job(spark, data_dir).first()["model_path"]
+        model_path = model_training_job(spark, data_dir, version=version).first()["model_path"]
     model = PipelineModel.load(model_path)
     threshold = training.regression_of(model).getThreshold()
-    folder = os.path.join(os.path.dirname(model_path), f"evaluation_{split}")
-    return evaluate_model(spark, model, jobs.split_rows(spark, data_dir), split, threshold, folder)
+    folder = os.path.join(os.path.dirname(model_path), f"evaluation_v{version}_{split}")
+    return evaluate_model(spark, model, jobs.split_rows(spark, data_dir, version), split, threshold, folder)
 
 
 def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,25 +265,30 @@ def grid_search(spark: SparkSession, split_df: DataFrame, folder: str, grid=GRID
     return spark.createDataFrame(rows, GRID_SCHEMA)
 
 
-def _grid_table(spark: SparkSession, data_dir: str) -> str:
-    return os.path.join(jobs.model_root(spark, data_dir, "grid"), "results")
+def _grid_table(spark: SparkSession, data_dir: str, version: int) -> str:
+    """Where results are kept: a published version never changes, so it and the grid are all they depend on."""
+    return os.path.join(jobs.model_root(spark, data_dir, f"grid_v{version}_{_digest(GRID)}"), "results")
+
 
+def _digest(inputs: object) -> str:
+    return f"{zlib.crc32(repr(inputs).encode()):08x}"
 
-def hyperparameter_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the six-point grid on the fixed splits and write its results table."""
-    path = _grid_table(spark, data_dir)
-    results = grid_search(spark, jobs.split_rows(spark, data_dir), os.path.join(os.path.dirname(path), "points"))
+
+def hyperparameter_grid_search(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Run the six-point grid on the splits of a training-set version and write its results table."""
+    path = _grid_table(spark, data_dir, version)
+    results = grid_search(spark, jobs.split_rows(spark, data_dir, version), os.path.join(os.path.dirname(path), "points"))
     results.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written grid results, running the grid search when none are written yet."""
-    path = _grid_table(spark, data_dir)
+def grid_results(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """The written grid results of a training-set version, running the grid search when none are written yet."""
+    path = _grid_table(spark, data_dir, version)
     try:
         return spark.read.parquet(path)
     except AnalysisException:  # not searched yet
-        return hyperparameter_grid_search(spark, data_dir)
+        return hyperparameter_grid_search(spark, data_dir, version)
 
 
 def leaderboard(
@@ -398,17 +405,19 @@ def promotion(
     )
 
 
-def _promotion_table(spark: SparkSession, data_dir: str) -> str:
-    return os.path.join(jobs.model_root(spark, data_dir, "promotion"), "decision")
+def _promotion_table(spark: SparkSession, data_dir: str, version: int) -> str:
+    """Where the decision is kept: one folder for each training-set version, grid and registered champion."""
+    champion = common.model_versions(spark, data_dir).where(F.col("alias") == "champion").first()
+    return os.path.join(jobs.model_root(spark, data_dir, f"promotion_v{version}_{_digest((GRID, champion))}"), "decision")
 
 
-def champion_challenger_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+def champion_challenger_promotion(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
     """Candidate refit on train + validation against the registered champion's parameters on test."""
-    path = _promotion_table(spark, data_dir)
+    path = _promotion_table(spark, data_dir, version)
     decision = promotion(
         spark,
-        jobs.split_rows(spark, data_dir),
-        grid_results(spark, data_dir),
+        jobs.split_rows(spark, data_dir, version),
+        grid_results(spark, data_dir, version),
         common.model_versions(spark, data_dir),
         os.path.dirname(path),
     )
@@ -416,11 +425,11 @@ def champion_challenger_promotion(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(path)
 
 
-def promotion_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+def promotion_decision(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
     try:
-        return spark.read.parquet(_promotion_table(spark, data_dir))
+        return spark.read.parquet(_promotion_table(spark, data_dir, version))
     except AnalysisException:  # not decided yet
-        return champion_challenger_promotion(spark, data_dir)
+        return champion_challenger_promotion(spark, data_dir, version)
 
 
 def refit_all(spark: SparkSession, split_df: DataFrame, params: LogisticParams, path: str) -> jobs.FittedModel:
@@ -517,9 +526,7 @@ def retraining_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = datasets.ensure_first_version(spark, data_dir)
     version = datasets.newest_version_with_new_rows(spark, root)
-    split_df = (
-        datasets.temporal_split_fixed(spark, data_dir) if version == 0 else datasets.rolling_splits(spark, root, version)
-    )
+    split_df = jobs.split_rows(spark, data_dir, version)
     folder = jobs.model_root(spark, data_dir, f"cycle_v{version}")
     results = grid_search(spark, split_df, os.path.join(folder, "grid"))
     decision = promotion(spark, split_df, results, common.model_versions(spark, data_dir), folder).first()

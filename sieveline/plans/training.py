@@ -27,9 +27,16 @@ def model_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(common.workspace(spark, data_dir, "models"), name)
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixed splits of training-set version 0 (published on first use)."""
-    return datasets.temporal_split_fixed(spark, data_dir)
+def split_rows(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
+    """Splits of a training-set version: fixed for version 0 (published on first use), rolling windows for later ones."""
+    if version == 0:
+        return datasets.temporal_split_fixed(spark, data_dir)
+    return datasets.rolling_splits(spark, datasets.training_root(spark, data_dir), version)
+
+
+def fit_name(mode: str, params: LogisticParams, version: int) -> str:
+    """Folder name of a fit: everything that it depends on."""
+    return f"v{version}_{mode}_{params.reg_param}_{params.elastic_net_param}_{params.max_iter}"
 
 
 @dataclass
@@ -79,11 +86,11 @@ def fit(rows: DataFrame, params: LogisticParams, path: str) -> FittedModel:
 
 
 def fit_mode(
-    spark: SparkSession, data_dir: str, mode: str = "train", params: LogisticParams = DEFAULT_PARAMS
+    spark: SparkSession, data_dir: str, mode: str = "train", params: LogisticParams = DEFAULT_PARAMS, version: int = 0
 ) -> FittedModel:
-    """Fit on a training mode of the fixed splits; the model is saved under the models folder."""
-    name = f"{mode}_{params.reg_param}_{params.elastic_net_param}_{params.max_iter}"
-    return fit(splits.mode_union(split_rows(spark, data_dir), mode), params, os.path.join(model_root(spark, data_dir, name), "model"))
+    """Fit on a training mode of a training-set version; the model is saved under the models folder."""
+    path = os.path.join(model_root(spark, data_dir, fit_name(mode, params, version)), "model")
+    return fit(splits.mode_union(split_rows(spark, data_dir, version), mode), params, path)
 
 
 def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
@@ -189,16 +196,16 @@ def coefficient_table(spark: SparkSession, fitted: FittedModel) -> DataFrame:
     return spark.createDataFrame(fitted.coefficients(), "feature_name string, coefficient double")
 
 
-def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
     """Coefficients and intercept of the class-weighted elastic-net fit on the train split."""
-    return coefficient_table(spark, fit_mode(spark, data_dir, "train"))
+    return coefficient_table(spark, fit_mode(spark, data_dir, "train", version=version))
 
 
-def score_rows(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def score_rows(spark: SparkSession, data_dir: str, threshold: float = 0.5, version: int = 0) -> DataFrame:
     """Every split row scored by the train-split model after a save and reload."""
-    fitted = fit_mode(spark, data_dir, "train")
+    fitted = fit_mode(spark, data_dir, "train", version=version)
     model = PipelineModel.load(fitted.path)
-    scored = training.score(model, split_rows(spark, data_dir), fitted.roles, threshold)
+    scored = training.score(model, split_rows(spark, data_dir, version), fitted.roles, threshold)
     return scored.select(*ID_COLUMNS, P.LABEL, "prob_defective", "prediction")
 
 

@@ -45,6 +45,15 @@ def test_auc_roc_equals_pairwise_ranking_with_ties(spark):
     assert got == pytest.approx(_brute_auc(rows), abs=1e-12)
 
 
+def test_crowded_scores_are_spread_over_ranges_and_counted_exactly(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.random() / 500, int(rnd.random() < 0.3)) for _ in range(600)] + [(0.9, 1), (0.95, 0)]
+    df = _scored(spark, rows)
+    assert df.groupBy(metrics._score_range(F.col("prob_defective"))).count().agg(F.max("count")).first()[0] < 10
+    points = metrics.score_points(df, G, "prob_defective", "is_defective")
+    assert metrics.auc(points, G).first()["auc_roc"] == pytest.approx(_brute_auc(rows), abs=1e-12)
+
+
 def test_curve_laws(spark):
     rnd = random.Random(3)
     rows = [(round(rnd.random(), 3), int(rnd.random() < 0.2)) for _ in range(500)]

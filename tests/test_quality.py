@@ -1,4 +1,5 @@
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,16 @@ def test_quarantine_rate_daily(spark, sf_small, duck):
     assert_same_rows(quality_jobs.quarantine_rate_daily(spark, sf_small), duck, quality_jobs.QUARANTINE_RATE_DAILY_SQL)
     shares = [r[0] for r in quality_jobs.quarantine_rate_daily(spark, sf_small).select("quarantine_share").collect()]
     assert all(0.0 <= s <= 1.0 and not math.isnan(s) for s in shares)
+
+
+def test_validation_adds_newly_landed_files_once(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(os.path.join(sf_small, "defect_labels.parquet")).limit(200).collect()
+    landed = str(tmp_path / "defect_labels.parquet")
+    schema = spark.read.parquet(os.path.join(sf_small, "defect_labels.parquet")).schema
+    for rows, total in ((feed[:120], 120), ([], 120), (feed[120:], 200)):
+        if rows:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landed)
+        validated = quality_jobs.silver_labels_validate(spark, str(tmp_path))
+        assert validated.count() == total
+    expected = quality.validate(spark.read.parquet(landed), common.LABEL_RULES, (P.LABEL_TIME,)).select(*validated.columns)
+    assert validated.exceptAll(expected).isEmpty() and expected.exceptAll(validated).isEmpty()

@@ -6,9 +6,9 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sieveline import presets as P
-from sieveline.operators import metrics, splits, training
+from sieveline.operators import metrics, snapshots, splits, training
 from sieveline.operators.training import LogisticParams
-from sieveline.plans import selection
+from sieveline.plans import datasets, selection
 from sieveline.plans import training as jobs
 
 
@@ -44,3 +44,16 @@ def test_a_promotion_overwrites_the_baseline_and_numbers_models_apart(spark, sf_
     registered = spark.read.parquet(os.path.join(sf_small, "model_versions.parquet")).agg(F.max("model_version")).first()[0]
     assert versions == [registered + 1, registered + 2]
     assert selection.monitoring_baseline(spark, sf_small, Row(promote=False, challenger_auc_pr=0.4)).count() == 0
+
+
+def test_a_later_version_trains_on_its_rolling_windows(spark, sf_small, tmp_path, monkeypatch):
+    rows = datasets.training_dataset_version_read(spark, sf_small, 0)
+    root = str(tmp_path / "versions")
+    for known in (rows.where("timestamp < '2024-07-01'"), rows):
+        snapshots.publish(spark, root, known, P.INSPECTION_TIME, 1, {})
+    monkeypatch.setattr(datasets, "training_root", lambda spark, data_dir: root)
+    fitted = jobs.fit_mode(spark, sf_small, params=LogisticParams(0.1, 0.0, 3), version=1)
+    window = splits.SplitBounds.rolling(rows.where("timestamp < '2024-07-01'").agg(F.max(F.to_date(P.INSPECTION_TIME))).first()[0])
+    assert fitted.train_rows.agg(F.min(F.to_date(P.INSPECTION_TIME))).first()[0] >= window.train_start
+    assert fitted.train_rows.count() == splits.mode_union(datasets.rolling_splits(spark, root, 1), "train").count()
+    assert "v1_train" in fitted.path
