@@ -9,34 +9,36 @@ re-aggregates a sliding range frame for every row (cost grows with rows per
 frame), and partitioning by a few dozen machines caps parallelism at that many
 tasks while one hot machine holds a large share of the rows.
 
-Plan used instead (exact, O(n) per frame):
-
-* Time is cut into blocks of length ``N`` aligned to the epoch. The frame
-  ``[m - N, m - 1]`` then spans exactly two blocks: the part inside ``m``'s own
-  block (rows before ``m``) and the tail of the previous block (rows at or after
-  ``m - N``).
-* Each row is also emitted once per frame length as a copy shifted by ``+N``, so
-  the previous block's rows land in the current block. The tail part becomes a
-  suffix (``ms + N >= m``) of the shifted copies.
-* Both parts are growing frames (unbounded preceding), which Spark evaluates
-  incrementally, and they are merged exactly: counts and sums add, maxima take
-  the greater, variances merge by the parallel moment formula.
-* Rows are hash-partitioned once by (key, day); every frame length divides a
-  day, so all blocks and shifted copies of a day sit in the same partition and
-  every window reuses that single shuffle.
+Plan used instead (exact, and no task needs more than a minute of one key's rows):
+
+* A frame consists of whole minutes and two partial ones, its first and its last.
+* Rows are summed per (key, minute) first. That table is bounded by the keys and the
+  time span, however many rows a minute holds. Frames over its whole minutes are
+  taken per (key, day).
+* The partial minutes need the rows themselves, partitioned by (key, minute). Each row
+  is also emitted once per frame length ``N`` as a copy shifted by ``+N``: a frame's
+  first minute then lies in the same partition as its last.
+* Both levels turn sliding frames into growing ones, which Spark evaluates
+  incrementally: own rows before a row, and shifted copies from it on. The whole
+  minutes do so in blocks of the frame length. Counts, sums and maxima of the parts
+  combine exactly; deviations are summed around a centre common to all parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
-FUNCS = ("count", "avg", "max", "stddev_samp")
+# What each function is put together from: count, sum, maximum, and sums of deviations and their squares.
+PIECES = {"count": ("n",), "avg": ("n", "sum"), "max": ("max",), "stddev_samp": ("n", "dev", "square")}
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class RollingAggregate:
     frame_ms: int
 
     def __post_init__(self) -> None:
-        if self.func not in FUNCS:
+        if self.func not in PIECES:
             raise ValueError(f"unsupported rolling function {self.func!r}")
         if self.frame_ms <= 0:
             raise ValueError("frame_ms must be positive")
@@ -73,110 +75,132 @@ def rolling_aggregates(
 
     With ``collapse`` only one row per distinct (key, time) is returned; rows
     sharing a key always have identical aggregates. The duplicates are dropped
-    inside the (key, day) partitioning, so collapsing adds no shuffle.
+    inside the (key, minute) partitioning, so collapsing adds no shuffle.
     """
+    if collapse and keep:
+        raise ValueError("collapse returns only the key, the time and the aggregates")
     frames = sorted({a.frame_ms for a in aggregates})
     for n in frames:
         if bucket_ms % n:
             raise ValueError(f"bucket_ms {bucket_ms} must be a multiple of frame {n}")
-    value_cols = sorted({a.column for a in aggregates})
-    vname = {c: f"__v{i}" for i, c in enumerate(value_cols)}
+    step_ms = math.gcd(*frames, MINUTE_MS)
+    names = {c: f"__v{i}" for i, c in enumerate(sorted({a.column for a in aggregates}))}
 
     base = df.select(
         F.col(key).alias("__key"),
         F.struct(F.col(key).alias(key), F.col(time).alias(time), *[F.col(c) for c in keep]).alias("__out"),
         F.unix_millis(F.col(time)).alias("__ms"),
-        *[F.col(c).alias(vname[c]) for c in value_cols],
+        *[F.col(c).alias(v) for c, v in names.items()],
     )
-    # Role 0 is the row itself; role i + 1 its copy shifted by frames[i].
-    copies = F.array(
-        F.struct(F.lit(0).alias("role"), F.col("__ms").alias("pos")),
-        *[F.struct(F.lit(i + 1).alias("role"), (F.col("__ms") + F.lit(n)).alias("pos")) for i, n in enumerate(frames)],
-    )
-    rows = base.select(
-        "__key",
-        "__out",
-        *vname.values(),
-        F.explode(copies).alias("__c"),
-    ).select(
-        "__key",
-        F.when(F.col("__c.role") == 0, F.col("__out")).alias("__out"),
-        *vname.values(),
-        F.col("__c.role").alias("__role"),
-        F.col("__c.pos").alias("__pos"),
-    )
-    rows = rows.withColumn("__day", F.floor(F.col("__pos") / F.lit(bucket_ms)))
-    rows = rows.repartition("__key", "__day")
-
-    own = F.col("__role") == 0
-    rows = rows.withColumns({f"__b{i}": F.floor(F.col("__pos") / F.lit(n)) for i, n in enumerate(frames)})
-    # All window expressions go into one projection so Catalyst plans one Window
-    # operator (and one sort) per distinct (partition, order) specification.
-    parts: dict[str, Column] = {}
-    results: dict[str, Column] = {}
-    for i, n in enumerate(frames):
-        blk = f"__b{i}"
-        prefix = Window.partitionBy("__key", "__day", blk).orderBy("__pos").rangeBetween(Window.unboundedPreceding, -1)
-        suffix = (
-            Window.partitionBy("__key", "__day", blk)
-            .orderBy(F.col("__pos").desc())
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        shifted = F.col("__role") == i + 1
-        for a in (a for a in aggregates if a.frame_ms == n):
-            x = F.col(vname[a.column])
-            xb = F.when(own, x)
-            xa = F.when(shifted, x)
-            tmp = f"__{a.name}"
-            parts[tmp + "_nb"] = F.count(xb).over(prefix)
-            parts[tmp + "_na"] = F.count(xa).over(suffix)
-            n_all = F.col(tmp + "_na") + F.col(tmp + "_nb")
-            if a.func == "count":
-                results[a.name] = n_all.cast("bigint")
-            elif a.func == "max":
-                parts[tmp + "_b"] = F.max(xb).over(prefix)
-                parts[tmp + "_a"] = F.max(xa).over(suffix)
-                results[a.name] = F.greatest(F.col(tmp + "_a"), F.col(tmp + "_b"))
-            elif a.func == "avg":
-                parts[tmp + "_sb"] = F.sum(xb).over(prefix)
-                parts[tmp + "_sa"] = F.sum(xa).over(suffix)
-                total = F.coalesce(F.col(tmp + "_sa"), F.lit(0.0)) + F.coalesce(F.col(tmp + "_sb"), F.lit(0.0))
-                results[a.name] = F.when(n_all > 0, total / n_all)
-            else:  # stddev_samp
-                parts[tmp + "_mb"] = F.avg(xb).over(prefix)
-                parts[tmp + "_ma"] = F.avg(xa).over(suffix)
-                parts[tmp + "_vb"] = F.var_pop(xb).over(prefix)
-                parts[tmp + "_va"] = F.var_pop(xa).over(suffix)
-                results[a.name] = _merged_stddev(tmp)
-    rows = rows.select("*", *[c.alias(name) for name, c in parts.items()])
-    out = rows.where(own)
+    whole = _whole_steps(base, aggregates, frames, names, step_ms, bucket_ms)
+    rows = _with_shifted_copies(base, "__ms", frames)
+    rows = rows.withColumns({"__step": F.floor(F.col("__pos") / F.lit(step_ms)), "__out": F.when(F.col("__role") == 0, F.col("__out"))})
+    rows = rows.unionByName(whole, allowMissingColumns=True).repartition("__key", "__step")
+    of_step = Window.partitionBy("__key", "__step")
+    rows = rows.withColumn("__whole", F.first("__whole", ignorenulls=True).over(of_step))
+
+    def value(column: str, piece: str) -> Column:
+        x = F.col(names[column])
+        if piece in ("dev", "square"):
+            off = x - F.col(f"__whole.{names[column]}_centre")
+            return off if piece == "dev" else off * off
+        return F.when(x.isNotNull(), 1) if piece == "n" else x
+
+    edges = _framed(aggregates, frames, lambda n: of_step, value, Window.currentRow)
+    out = rows.select("*", *[c.alias(name) for name, c in edges.items()]).where(F.col("__role") == 0)
+    results = [_combined(a).alias(a.name) for a in aggregates]
     if collapse:
-        if keep:
-            raise ValueError("collapse returns only the key, the time and the aggregates")
         # Fixed-width payload, so the collapse is a hash aggregate inside the
-        # existing (key, day) partitioning: no sort and no shuffle.
-        keyed = out.select(
-            F.col("__key").alias(key),
-            "__day",
-            F.col(f"__out.{time}").alias(time),
-            *[results[a.name].alias(a.name) for a in aggregates],
-        )
-        return keyed.groupBy(key, "__day", time).agg(
-            *[F.first(a.name).alias(a.name) for a in aggregates]
-        ).drop("__day")
-    return out.select("__out.*", *[results[a.name].alias(a.name) for a in aggregates])
-
-
-def _merged_stddev(tmp: str) -> Column:
-    """Sample deviation of two disjoint parts from their counts, means and population variances."""
-    na = F.col(tmp + "_na").cast("double")
-    nb = F.col(tmp + "_nb").cast("double")
-    n = na + nb
-    m2a = F.coalesce(F.col(tmp + "_va") * na, F.lit(0.0))
-    m2b = F.coalesce(F.col(tmp + "_vb") * nb, F.lit(0.0))
-    delta = F.col(tmp + "_mb") - F.col(tmp + "_ma")
-    cross = F.when((na > 0) & (nb > 0), delta * delta * na * nb / n).otherwise(F.lit(0.0))
-    return F.when(n >= 2, F.sqrt((m2a + m2b + cross) / (n - 1)))
+        # existing (key, minute) partitioning: no sort and no shuffle.
+        keyed = out.select(F.col("__key").alias(key), "__step", F.col(f"__out.{time}").alias(time), *results)
+        return keyed.groupBy(key, "__step", time).agg(*[F.first(a.name).alias(a.name) for a in aggregates]).drop("__step")
+    return out.select("__out.*", *results)
+
+
+def _with_shifted_copies(rows: DataFrame, position: str, shifts: Sequence[int]) -> DataFrame:
+    """Replace ``position`` by ``__role`` and ``__pos``: 0 for the row itself, i + 1 for its copy shifted by ``shifts[i]``."""
+    copies = [F.struct(F.lit(i).alias("role"), (F.col(position) + F.lit(n)).alias("pos")) for i, n in enumerate((0, *shifts))]
+    exploded = rows.withColumn("__copy", F.explode(F.array(*copies)))
+    return exploded.withColumns({"__role": F.col("__copy.role"), "__pos": F.col("__copy.pos")}).drop("__copy", position)
+
+
+def _add(piece: str, *parts: Column) -> Column:
+    """One piece over disjoint sets of rows; a part without values is null."""
+    if piece == "max":
+        return F.greatest(*parts)
+    total = F.lit(0)
+    for part in parts:
+        total = total + F.coalesce(part, F.lit(0))
+    return total
+
+
+def _framed(
+    aggregates: Sequence[RollingAggregate],
+    frames: Sequence[int],
+    block: Callable[[int], WindowSpec],
+    value: Callable[[str, str], Column],
+    copies_until: int,
+) -> dict[str, Column]:
+    """Every aggregate's pieces over the own rows before a row and the shifted copies after it.
+
+    ``copies_until`` says whether copies at the row's own position count. All
+    expressions go into one projection, so that each partitioning and order is
+    sorted only once.
+    """
+    out = {}
+    for a in aggregates:
+        own = block(a.frame_ms).orderBy("__pos").rangeBetween(Window.unboundedPreceding, -1)
+        copied = block(a.frame_ms).orderBy(F.col("__pos").desc()).rangeBetween(Window.unboundedPreceding, copies_until)
+        role = F.col("__role")
+        for piece in PIECES[a.func]:
+            total, x = F.max if piece == "max" else F.sum, value(a.column, piece)
+            shifted = F.when(role == frames.index(a.frame_ms) + 1, x)
+            out[f"__{a.name}_{piece}"] = _add(piece, total(F.when(role == 0, x)).over(own), total(shifted).over(copied))
+    return out
+
+
+def _whole_steps(
+    base: DataFrame, aggregates: Sequence[RollingAggregate], frames: Sequence[int], names: dict[str, str], step_ms: int, bucket_ms: int
+) -> DataFrame:
+    """One row per (key, step) that has rows: ``__whole`` holds the pieces over the whole steps of its frames."""
+    needed = {(names[a.column], piece) for a in aggregates for piece in PIECES[a.func]}
+    measured = sorted(v for v, piece in needed if piece == "dev")  # columns that need a centre
+    of = {"n": F.count, "sum": F.sum, "max": F.max}
+    totals = [of[piece](v).alias(f"{v}_{piece}") for v, piece in sorted(needed) if piece in of]
+    for v in measured:
+        totals += [F.avg(v).alias(f"{v}_mean"), (F.var_pop(v) * F.count(v)).alias(f"{v}_around_mean")]
+    steps = base.groupBy("__key", F.floor(F.col("__ms") / F.lit(step_ms)).alias("__step")).agg(*totals)
+    steps = _with_shifted_copies(steps, "__step", [n // step_ms for n in frames])
+    steps = steps.withColumn("__day", F.floor(F.col("__pos") / F.lit(bucket_ms // step_ms))).repartition("__key", "__day")
+    # Any centre near the values serves, and a median keeps differences exact where the values are. NaN and infinity cannot be one.
+    day = Window.partitionBy("__key", "__day")
+    finite = {v: F.when(F.abs(f"{v}_mean") < math.inf, F.col(f"{v}_mean")) for v in measured}
+    centres = {f"{v}_centre": F.coalesce(F.percentile_approx(x, 0.5).over(day), F.lit(0.0)) for v, x in finite.items()}
+    steps = steps.withColumns(centres).withColumns({f"__block{n}": F.floor(F.col("__pos") / F.lit(n // step_ms)) for n in frames})
+
+    def value(column: str, piece: str) -> Column:
+        v = names[column]
+        if piece in of:
+            return F.col(f"{v}_{piece}")
+        n, off = F.col(f"{v}_n"), F.col(f"{v}_mean") - F.col(f"{v}_centre")
+        return n * off if piece == "dev" else F.col(f"{v}_around_mean") + n * off * off
+
+    pieces = _framed(aggregates, frames, lambda n: Window.partitionBy("__key", "__day", f"__block{n}"), value, -1)
+    framed = steps.select("*", *[c.alias(name) for name, c in pieces.items()]).where(F.col("__role") == 0)
+    return framed.select("__key", F.col("__pos").alias("__step"), F.struct(*centres, *pieces).alias("__whole"))
+
+
+def _combined(a: RollingAggregate) -> Column:
+    """An aggregate from its pieces over the partial and the whole steps."""
+    part = {p: _add(p, F.col(f"__{a.name}_{p}"), F.col(f"__whole.__{a.name}_{p}")) for p in PIECES[a.func]}
+    if a.func == "count":
+        return part["n"].cast("bigint")
+    if a.func == "max":
+        return part["max"]
+    if a.func == "avg":
+        return F.when(part["n"] > 0, part["sum"] / part["n"])
+    squares = part["square"] - part["dev"] * part["dev"] / part["n"]
+    return F.when(part["n"] >= 2, F.sqrt(F.greatest(squares, F.lit(0.0)) / (part["n"] - 1)))
 
 
 def ratio_or_default(num: str, den: str, eps: float, default: float) -> Column:
