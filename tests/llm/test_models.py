@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,25 @@ def test_scores_rank_held_out_labels(spark, small, query, label, least):
     assert sum((g > b) + 0.5 * (g == b) for g in good for b in bad) / (len(good) * len(bad)) > least
 
 
+@pytest.mark.parametrize("labelled_copies", [1, 300])
+def test_a_toxic_text_on_a_third_of_the_rows(spark, labelled_copies):
+    # Made-up texts; the insults are invented words.
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(400)}" for _ in range(30)) for _ in range(600)]
+    insults = [f"insult{k}" for k in "abcdef"]
+    for i in range(80):
+        texts[i] += " " + " ".join(rng.sample(insults, 3))
+    copied = texts[0]
+    texts += [copied] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = [(i, int(i < 80)) for i in range(0, 600, 2)] + [(600 + i, 1) for i in range(labelled_copies)]
+    model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
+    assert min(score[i] for i in range(600, 900)) > 0.5
+    assert sum(score[i] > 0.5 for i in range(1, 80, 2)) >= 36
+    assert sum(score[i] > 0.5 for i in range(81, 600, 2)) <= 13
+
+
 def test_odd_and_empty_tables(spark):
     labels = spark.createDataFrame([(1, 1, 0), (2, None, None), (3, 0, 1)], "doc_id long, quality int, toxic int")
     for rows in (ODD_ROWS, []):
