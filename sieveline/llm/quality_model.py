@@ -106,13 +106,15 @@ def paths(tree: str, names: list[str]) -> set[Rule]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
-    """Fit on about ``SAMPLE`` texts that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
+    """Fit on about ``SAMPLE`` texts of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
+    Labels of other documents count for nothing, so scores are probabilities among ``docs``.
     With labels of one kind only, every text gets that kind's score; without labels, 0.5.
     """
     marked = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("double").alias("label"))
+    marked = cut_lineage(docs.select("doc_id").join(marked.distinct(), "doc_id"))
     counts = dict(marked.groupBy("label").count().collect())
-    chosen = sample_by_label(marked, "label", "doc_id", SAMPLE)
+    chosen = sample_by_label(marked, "label", "doc_id", SAMPLE).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # a bounded sample
     sample = with_statistics(texts, "of")
     names = list(shares(F.col("of")))

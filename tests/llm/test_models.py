@@ -64,6 +64,13 @@ def test_odd_and_empty_tables(spark):
         assert found == ({1: "und", 2: "und", 3: "und", 4: "de", None: "de"} if rows else {})
 
 
+def test_quality_weights_follow_the_given_documents(spark):
+    docs = spark.range(440).selectExpr("id as doc_id", "'the same words' as text")
+    labels = spark.range(800).selectExpr("id as doc_id", "int(id < 400) as quality")
+    model = quality_model.fit_quality(docs, labels)
+    assert abs(quality_model.score_quality(docs, model).first()["score"] - 400 / 440) < 0.02
+
+
 def test_rule_paths_of_a_tree():
     tree = "Tree\n  If (feature 0 <= 2.0)\n   If (feature 0 <= 1.0)\n    Predict: 0.0\n   Else (feature 0 > 1.0)\n    Predict: 1.0\n  Else (feature 0 > 2.0)\n   Predict: 1.0"
     assert quality_model.paths(tree, ["words"]) == {
