@@ -25,9 +25,9 @@ from sieveline.llm.common import cut_lineage, slices, with_small_side
 from sieveline.llm.components import connected_components
 from sieveline.llm.words import LOWER, mix, utf8, words
 
-# 25 bands of 5 minima miss a pair of similarity 0.85 once in two million times, one of 0.8 once in 20,000.
-BANDS, ROWS = 25, 5
-HASHES = 128  # 125 for the bands; all of them for the estimate
+HASHES = 128  # minima in a signature
+MOST_ROWS = 5  # minima in a band; fewer where the threshold is below 0.8
+MISSED = 1 / 20_000  # chance that a pair right at the threshold shares no band, at most
 KEPT_BITS = 4
 # Standard errors that an estimate may lie below the threshold.
 SLACK = 5
@@ -37,6 +37,14 @@ _ODD = np.random.default_rng(125).integers(1, 2**63, HASHES, dtype=np.uint64) *
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def band_rows(percent: int) -> int:
+    """The most minima per band with which pairs of ``percent`` similarity are missed no more often than ``MISSED``."""
+    for rows in range(MOST_ROWS, 0, -1):
+        if (1 - (percent / 100) ** rows) ** (HASHES // rows) <= MISSED:
+            return rows
+    raise ValueError(f"{HASHES} minima cannot find pairs of {percent}% similarity reliably; use 8 or more")
+
+
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every shingle of ``width`` words in text order, and the row boundaries among them.
 
@@ -122,8 +130,9 @@ def link_texts(column: pa.Array, width: int, percent: int) -> np.ndarray:
     return group
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit key of the shingle set (``set_a``, ``set_b``) and the band keys."""
+def signatures(docs: DataFrame, width: int, in_band: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, a 128-bit key of the shingle set (``set_a``, ``set_b``) and the keys of bands of ``in_band`` minima."""
+    n_bands = HASHES // in_band
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,10 +145,10 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     np.cumsum(mix(hashes[first] + salt), out=total[1:])
                     sums.append(pa.array((total[starts[1:]] - total[starts[:-1]]).view(np.int64)))
                 signature = minima(hashes, bounds).astype(np.uint64)
-                keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(signature), 1))
-                for r in range(ROWS):
-                    keys = mix(keys * _STEP + signature[:, r : BANDS * ROWS : ROWS])
-                ends = np.r_[0, np.cumsum(np.diff(bounds) > 0)] * BANDS
+                keys = np.tile(np.arange(n_bands, dtype=np.uint64), (len(signature), 1))
+                for r in range(in_band):
+                    keys = mix(keys * _STEP + signature[:, r : n_bands * in_band : in_band])
+                ends = np.r_[0, np.cumsum(np.diff(bounds) > 0)] * n_bands
                 bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(starts)), *sums, bands], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
@@ -161,9 +170,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` of the group. A null text or one without words has no shingles and
     is a group of its own, as is a row without a ``doc_id``. Other columns are ignored.
+    ``percent`` is 8 or more; a lower one compares more candidates.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = cut_lineage(signatures(texts, width))
+    signed = cut_lineage(signatures(texts, width, band_rows(percent)))
     spoken = signed.where("n_shingles > 0 and doc_id is not null")
     classes = cut_lineage(spoken.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"), F.first("bands").alias("bands")))
     candidates = _candidate_groups(classes)

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from sieveline.llm.components import connected_components
 from sieveline.llm import near_duplicates as nd
 
@@ -47,6 +49,21 @@ def test_groups_match_brute_force_in_tiles_too(spark, monkeypatch):
     assert {r["doc_id"] for r in kept.collect()} == set(found.values())
 
 
+def test_pairs_at_a_low_threshold_are_found(spark):
+    rows = []
+    for pair in range(60):
+        for side in "ab":
+            rows.append((len(rows), " ".join([f"p{pair}w{i}" for i in range(20)] + [f"p{pair}{side}{i}" for i in range(10)])))
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(120)}
+
+
+def test_bands_fit_the_threshold():
+    assert [nd.band_rows(p) for p in (100, 85, 80, 70, 60, 50, 8)] == [5, 5, 5, 3, 3, 2, 1]
+    with pytest.raises(ValueError):
+        nd.band_rows(7)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(5, 5), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
