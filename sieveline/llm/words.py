@@ -47,10 +47,15 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, from prefix sums of a polynomial over the whole array."""
-    size = 1 << max(20, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
+    """A 64-bit hash of each byte span."""
+    return run_hashes(_BYTE[data], start, end)
+
+
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of 64-bit values, from prefix sums of a polynomial over the whole array."""
+    size = 1 << max(20, int(len(values)).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, size)[: len(values)], out=sums[1:])
     return mix((sums[end] - sums[start]) * _powers(_INVERSE, size)[start] + (end - start).astype(np.uint64))
 
 
