@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieveline.llm import language, mixing, near_duplicates, nearest, packing, quality_model, repetition, token_files, toxicity
+from sieveline.llm import language, mixing, near_duplicates, nearest, packing, phrases, quality_model, repetition, token_files, toxicity
 from sieveline.llm.common import documents, id_remainder, new_folder
 from sieveline.sources.tables import read_table
 
@@ -82,3 +82,8 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, 85% similarity."""
     groups = near_duplicates.near_duplicates(documents(spark, folder), 3, 85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest two- and three-word phrases of every language."""
+    return phrases.collocations(documents(spark, folder))
