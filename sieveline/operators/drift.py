@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,37 +27,22 @@ def bin_by_edges(value: Column, edges: Sequence[float], left_closed: bool = True
     return b.cast("int")
 
 
-def psi(
-    spark: SparkSession,
-    counts: DataFrame,
-    group: Sequence[str],
-    period: str,
-    baseline: DataFrame,
-    n_bins: int,
-) -> DataFrame:
+def psi(counts: DataFrame, group: Sequence[str], period: str, baseline: DataFrame, n_bins: int | Column) -> DataFrame:
     """PSI per (group, period) of ``counts`` (group, period, bin, n) against ``baseline`` (group, bin, n).
 
-    Missing bins count as zero. Returns group, period, n_rows and psi.
+    ``n_bins`` is a number or, where groups differ, an expression over the group
+    columns. Missing bins count as zero; a group without a baseline has no rows.
+    Returns group, period, n_rows and psi.
     """
     group = list(group)
-    bins = spark.range(n_bins).select(F.col("id").cast("int").alias("bin"))
-    smooth = F.lit(0.5)
-    denom = F.lit(n_bins * 0.5)
-    base_totals = baseline.groupBy(*group).agg(F.sum("n").alias("__bn"))
-    base = (
-        base_totals.crossJoin(F.broadcast(bins))
-        .join(baseline, [*group, "bin"], "left")
-        .select(*group, "bin", ((F.coalesce("n", F.lit(0)) + smooth) / (F.col("__bn") + denom)).alias("__b"))
-    )
-    cur_totals = counts.groupBy(*group, period).agg(F.sum("n").alias("n_rows"))
-    cur = (
-        cur_totals.crossJoin(F.broadcast(bins))
-        .join(counts, [*group, period, "bin"], "left")
-        .select(*group, period, "bin", "n_rows", ((F.coalesce("n", F.lit(0)) + smooth) / (F.col("n_rows") + denom)).alias("__c"))
-    )
+    n_bins = n_bins if isinstance(n_bins, Column) else F.lit(n_bins)
+
+    def shares(rows: DataFrame, keys: list[str], share: str) -> DataFrame:
+        totals = rows.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n_rows"))
+        every_bin = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), (n_bins - 1).cast("int"))))
+        smoothed = (F.coalesce("n", F.lit(0)) + F.lit(0.5)) / (F.col("n_rows") + n_bins * F.lit(0.5))
+        return every_bin.join(rows, [*keys, "bin"], "left").select(*keys, "bin", "n_rows", smoothed.alias(share))
+
+    current, base = shares(counts, [*group, period], "__c"), shares(baseline, group, "__b").drop("n_rows")
     term = (F.col("__c") - F.col("__b")) * F.log(F.col("__c") / F.col("__b"))
-    return (
-        cur.join(base, [*group, "bin"])
-        .groupBy(*group, period)
-        .agg(F.first("n_rows").cast("bigint").alias("n_rows"), F.sum(term).alias("psi"))
-    )
+    return current.join(base, [*group, "bin"]).groupBy(*group, period).agg(F.first("n_rows").alias("n_rows"), F.sum(term).alias("psi"))

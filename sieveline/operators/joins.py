@@ -7,6 +7,7 @@ or shuffled hash, with adaptive skew splitting) instead of a nested loop.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,3 +154,27 @@ def asof_join(
         *[F.col(f"{srow}.{c}").alias(c) for c in spine.columns],
         *[F.col(f"__pick.{c}").alias(c) for c in feature_columns],
     )
+
+
+@dataclass(frozen=True)
+class FeatureLookup:
+    """Columns to take from a feature table that is keyed by ``key`` and ``time``."""
+
+    table: DataFrame
+    key: str
+    time: str
+    columns: tuple[str, ...]
+
+
+def lookup_features(spine: DataFrame, lookups: Sequence[FeatureLookup], spine_time: str) -> DataFrame:
+    """Add the columns of every lookup to the spine, each as of ``spine_time`` by its own key.
+
+    Lookups don't affect each other, and the row count is kept. A column that the
+    spine or an earlier lookup already has is an error.
+    """
+    for lookup in lookups:
+        taken = sorted(set(lookup.columns) & set(spine.columns))
+        if taken:
+            raise ValueError(f"looked-up columns exist already: {', '.join(taken)}")
+        spine = asof_join(spine, lookup.table, lookup.key, spine_time, lookup.time, lookup.columns)
+    return spine

@@ -9,18 +9,18 @@ re-aggregates a sliding range frame for every row (cost grows with rows per
 frame), and partitioning by a few dozen machines caps parallelism at that many
 tasks while one hot machine holds a large share of the rows.
 
-Plan used instead (exact, and no task needs more than a minute of one key's rows):
+Plan used instead (exact, and no task needs more than an hour of one key's rows):
 
-* A frame consists of whole minutes and two partial ones, its first and its last.
-* Rows are summed per (key, minute) first. That table is bounded by the keys and the
-  time span, however many rows a minute holds. Frames over its whole minutes are
+* A frame consists of whole hours and two partial ones, its first and its last.
+* Rows are summed per (key, hour) first. That table is bounded by the keys and the
+  time span, however many rows an hour holds. Frames over its whole hours are
   taken per (key, day).
-* The partial minutes need the rows themselves, partitioned by (key, minute). Each row
+* The partial hours need the rows themselves, partitioned by (key, hour). Each row
   is also emitted once per frame length ``N`` as a copy shifted by ``+N``: a frame's
-  first minute then lies in the same partition as its last.
+  first hour then lies in the same partition as its last.
 * Both levels turn sliding frames into growing ones, which Spark evaluates
   incrementally: own rows before a row, and shifted copies from it on. The whole
-  minutes do so in blocks of the frame length. Counts, sums and maxima of the parts
+  hours do so in blocks of the frame length. Counts, sums and maxima of the parts
   combine exactly; deviations are summed around a centre common to all parts.
 """
 
@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 # What each function is put together from: count, sum, maximum, and sums of deviations and their squares.
@@ -75,7 +74,7 @@ def rolling_aggregates(
 
     With ``collapse`` only one row per distinct (key, time) is returned; rows
     sharing a key always have identical aggregates. The duplicates are dropped
-    inside the (key, minute) partitioning, so collapsing adds no shuffle.
+    inside the (key, hour) partitioning, so collapsing adds no shuffle.
     """
     if collapse and keep:
         raise ValueError("collapse returns only the key, the time and the aggregates")
@@ -83,7 +82,7 @@ def rolling_aggregates(
     for n in frames:
         if bucket_ms % n:
             raise ValueError(f"bucket_ms {bucket_ms} must be a multiple of frame {n}")
-    step_ms = math.gcd(*frames, MINUTE_MS)
+    step_ms = math.gcd(*frames, HOUR_MS)
     names = {c: f"__v{i}" for i, c in enumerate(sorted({a.column for a in aggregates}))}
 
     base = df.select(
@@ -111,7 +110,7 @@ def rolling_aggregates(
     results = [_combined(a).alias(a.name) for a in aggregates]
     if collapse:
         # Fixed-width payload, so the collapse is a hash aggregate inside the
-        # existing (key, minute) partitioning: no sort and no shuffle.
+        # existing (key, hour) partitioning: no sort and no shuffle.
         keyed = out.select(F.col("__key").alias(key), "__step", F.col(f"__out.{time}").alias(time), *results)
         return keyed.groupBy(key, "__step", time).agg(*[F.first(a.name).alias(a.name) for a in aggregates]).drop("__step")
     return out.select("__out.*", *results)
@@ -208,3 +207,24 @@ def ratio_or_default(num: str, den: str, eps: float, default: float) -> Column:
     return F.when(F.col(num).isNull() | F.col(den).isNull(), F.lit(default)).otherwise(
         F.try_divide(F.col(num), F.col(den) + F.lit(eps))
     )
+
+
+def trailing_outcomes(rows: DataFrame, key: str, time: str, positive: Column, days: int) -> DataFrame:
+    """Rows of the last ``days`` days per distinct (key, time), the own instant included, and how many are ``positive``.
+
+    A row counts from its time until ``days`` later, exclusive. So the count is a running total of
+    rows that enter and leave: totals of earlier days, bounded by keys and time span, plus
+    a running total inside the day. Rows without a time are left out. Returns
+    ``key``, ``time``, ``n_rows`` and ``n_positive``.
+    """
+    points = rows.where(F.col(time).isNotNull()).groupBy(key, time).agg(F.count(F.lit(1)).alias("n"), F.count_if(positive).alias("p"))
+    leaving = points.select(key, (F.col(time) + F.make_dt_interval(F.lit(days))).alias(time), -F.col("n"), -F.col("p"), F.lit(False))
+    changes = points.withColumn("own", F.lit(True)).union(leaving).groupBy(key, time).agg(F.sum("n").alias("n"), F.sum("p").alias("p"), F.max("own").alias("own"))
+    changes = changes.withColumn("day", F.floor(F.unix_micros(time) / F.lit(DAY_MS * 1000)))
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days_before = changes.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
+    days_before = days_before.select(key, "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("n", "p")])
+    in_day = Window.partitionBy(key, "day").orderBy(time)
+    running = changes.select(key, time, "day", "own", *[F.sum(c).over(in_day).alias(c) for c in ("n", "p")]).where("own")
+    totals = [(F.col(c) + F.col(f"{c}_before")).alias(name) for c, name in (("n", "n_rows"), ("p", "n_positive"))]
+    return running.join(days_before, [key, "day"]).select(key, time, *totals)

@@ -146,3 +146,15 @@ def upsert_latest(spark: SparkSession, root: str, new: DataFrame, key: str, time
     merged = merge_latest(previous, new, key, time)
     version = publish(spark, root, merged, time, len(new.columns) - 2, {})
     return read_version(spark, root, version)
+
+
+def bag_difference(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each distinct row of ``columns`` is in both tables, only in ``old`` and only in ``new``.
+
+    Null equals null and NaN equals NaN. Returns ``columns`` with ``n_kept``, ``n_removed`` and ``n_added``.
+    """
+    sides = old.select(*columns, F.lit(1).alias("__old"), F.lit(0).alias("__new"))
+    sides = sides.union(new.select(*columns, F.lit(0), F.lit(1)))
+    counts = sides.groupBy(*columns).agg(F.sum("__old").alias("__old"), F.sum("__new").alias("__new"))
+    a, b = F.col("__old"), F.col("__new")
+    return counts.select(*columns, F.least(a, b).alias("n_kept"), F.greatest(a - b, F.lit(0)).alias("n_removed"), F.greatest(b - a, F.lit(0)).alias("n_added"))

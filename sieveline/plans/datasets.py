@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ from sieveline.plans import common, events, features
 
 FEATURES = features.FEATURE_COLUMNS
 TRAINING_COLUMNS = tuple(c for c in P.SPINE_COLUMNS if c not in P.LEAKING_COLUMNS) + FEATURES
+# Arrival time that separates the first training-set version from later ones.
+FIRST_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 FIXED_BOUNDS = splits.SplitBounds.fixed(train_end=dt.date(2022, 12, 31), validation_end=dt.date(2023, 12, 31))
 
 
@@ -95,11 +98,11 @@ def publish_training_set(
 
 
 def training_set_from_feeds(
-    spark: SparkSession, inspections: DataFrame, labels: DataFrame, root: str, work_dir: str
+    spark: SparkSession, inspections: DataFrame, labels: DataFrame, root: str, work_dir: str, info: dict[str, str] | None = None
 ) -> int:
     """Validate and join raw feed rows, build their features and publish the next training-set version.
 
-    The joined events and the feature table are written below ``work_dir``.
+    The joined events and the feature table are written below ``work_dir``. ``info`` goes into the manifest.
     """
     joined = events.join_events(
         quality.clean_rows(common.flag_inspections(inspections)), quality.clean_rows(common.flag_labels(labels))
@@ -109,10 +112,31 @@ def training_set_from_feeds(
     joined = spark.read.schema(joined.schema).parquet(events_path)
     feature_path = os.path.join(work_dir, "machine_features")
     feature_table = features.write_feature_table(spark, joined, feature_path)
-    info = {"spine_table": events_path, "feature_table": feature_path, "label_column": P.LABEL}
+    info = {"spine_table": events_path, "feature_table": feature_path, "label_column": P.LABEL, **(info or {})}
     return publish_training_set(spark, events.spine_of(joined), feature_table, root, info)
 
 
+def versions_by_arrival(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FIRST_CUTOFF) -> str:
+    """The root of training-set versions built from the rows that had arrived at given times.
+
+    Version 0 knows what arrived before ``cutoff``, the newest version everything that has
+    arrived by now. A version is built once: further calls reuse it and add another
+    one only when newer rows have arrived.
+    """
+    feeds = [common.inspections(spark, data_dir), common.labels(spark, data_dir)]
+    newest = max(f.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0 for f in feeds)
+    first = int(cutoff.timestamp()) * 1_000_000
+    root = os.path.join(common.workspace(spark, data_dir, "datasets"), f"by_arrival_{first}")
+    published = snapshots.manifest(spark, root)
+    built = set() if published is None else {r[0] for r in published.select("arrived_before").collect()}
+    for before in (first, newest + 1):
+        if str(before) not in built:
+            known = [f.where(F.col("arrived_at") < F.timestamp_micros(F.lit(before))) for f in feeds]
+            work_dir = common.run_folder(spark, data_dir, "datasets", "known")
+            training_set_from_feeds(spark, *known, root, work_dir, {"arrived_before": str(before)})
+    return root
+
+
 def build_training_set(spark: SparkSession, data_dir: str, root: str) -> int:
     """Publish the next training-set version built from the feeds in ``data_dir``."""
     spine, feature_table, info = spine_and_features(spark, data_dir)
@@ -205,19 +229,66 @@ def temporal_split_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed_splits_of(snapshots.read_version(spark, root, 0))
 
 
+def version_bounds(spark: SparkSession, root: str, version: int) -> splits.SplitBounds:
+    """Fixed bounds for version 0; later versions are anchored at the previous version's max date."""
+    if version == 0:
+        return FIXED_BOUNDS
+    previous = snapshots.manifest_row(spark, root, version - 1)
+    if previous is None or previous["max_date"] is None:
+        raise ValueError(f"version {version - 1} has no max date")
+    return splits.SplitBounds.rolling(previous["max_date"])
+
+
 def rolling_splits(spark: SparkSession, root: str, version: int) -> DataFrame:
     """Rows of a later version split on windows anchored at the previous version's max date."""
     if version < 1:
         raise ValueError("rolling splits need a version after 0")
-    previous = snapshots.manifest_row(spark, root, version - 1)
-    if previous is None or previous["max_date"] is None:
-        raise ValueError(f"version {version - 1} has no max date")
-    bounds = splits.SplitBounds.rolling(previous["max_date"])
-    split_df = splits.assign_splits(snapshots.read_version(spark, root, version), P.INSPECTION_TIME, bounds)
+    split_df = splits.assign_splits(snapshots.read_version(spark, root, version), P.INSPECTION_TIME, version_bounds(spark, root, version))
     splits.require_nonempty(split_df)
     return split_df
 
 
+def temporal_split_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the newest version by arrival, tagged train, validation or test by its rolling windows."""
+    root = versions_by_arrival(spark, data_dir)
+    return rolling_splits(spark, root, snapshots.resolve_version(spark, root))
+
+
+# Averages and what is made from them: their last digits depend on the order of summation.
+INEXACT_FEATURES = tuple(a.name for a in features.MACHINE_AGGREGATES if a.func in ("avg", "stddev_samp")) + (features.RATIO,)
+
+
+def training_version_diff(spark: SparkSession, data_dir: str, old: int | None = None, new: int | None = None) -> DataFrame:
+    """Rows per month of event time that a training-set version kept, removed and added.
+
+    Compares the newest version by arrival with the one before it, unless others are named.
+    Rows are compared on every column but ``INEXACT_FEATURES``.
+    """
+    root = versions_by_arrival(spark, data_dir)
+    new = snapshots.resolve_version(spark, root, new)
+    before, after = (snapshots.read_version(spark, root, v) for v in (new - 1 if old is None else old, new))
+    compared = [c for c in TRAINING_COLUMNS if c not in INEXACT_FEATURES]
+    changes = snapshots.bag_difference(before, after, compared)
+    month = F.trunc(F.to_date(P.INSPECTION_TIME), "month").alias("month")
+    return changes.groupBy(month).agg(*[F.sum(c).alias(c) for c in ("n_kept", "n_removed", "n_added")])
+
+
+def training_set_multi_lookup(spark: SparkSession, data_dir: str, more_lookups: Sequence[joins.FeatureLookup] = ()) -> DataFrame:
+    """Labelled training rows with machine features and the defect rate of their line that was known at inspection time.
+
+    ``more_lookups`` adds columns of further feature tables, each by its own key.
+    """
+    spine, machines, source = spine_and_features(spark, data_dir)
+    feedback = features.write_line_feedback(spark, data_dir, spark.read.parquet(source["spine_table"]))
+    lookups = [
+        joins.FeatureLookup(machines, P.MACHINE, P.INSPECTION_TIME, FEATURES),
+        joins.FeatureLookup(feedback, P.LINE, P.LABEL_TIME, features.FEEDBACK_COLUMNS),
+        *more_lookups,
+    ]
+    rows = joins.lookup_features(spine.where(F.col(P.LABEL).isNotNull()), lookups, P.INSPECTION_TIME)
+    return rows.select(*TRAINING_COLUMNS, *[c for lookup in lookups[1:] for c in lookup.columns])
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounds and row count of each fixed split, with the overall max event date."""
     split_df = temporal_split_fixed(spark, data_dir)
@@ -294,3 +365,27 @@ SPLIT_CLASS_BALANCE_SQL = (
     "round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY split), 2) AS pct "
     f"FROM ({TEMPORAL_SPLIT_FIXED_SQL}) GROUP BY split, is_defective"
 )
+
+
+def known_before_sql(sql: str, moment: str) -> str:
+    """The same query over the feed rows that had arrived before a moment."""
+    for table in ("inspections", "defect_labels"):
+        sql = sql.replace(f"FROM {table})", f"FROM (SELECT * FROM {table} WHERE arrived_at < TIMESTAMPTZ '{moment}'))")
+    return sql
+
+
+_COMPARED = ", ".join(c for c in TRAINING_COLUMNS if c not in INEXACT_FEATURES)
+TRAINING_VERSION_DIFF_SQL = (
+    "SELECT CAST(date_trunc('month', timestamp) AS DATE) AS month, sum(least(a, b)) AS n_kept, "
+    "sum(greatest(a - b, 0)) AS n_removed, sum(greatest(b - a, 0)) AS n_added FROM ("
+    f"SELECT {_COMPARED}, sum(1 - side) AS a, sum(side) AS b FROM ("
+    f"SELECT *, 0 AS side FROM ({known_before_sql(TRAINING_DATASET_BUILD_SQL, FIRST_CUTOFF.isoformat())}) "
+    f"UNION ALL SELECT *, 1 AS side FROM ({TRAINING_DATASET_BUILD_SQL})) GROUP BY {_COMPARED}) GROUP BY 1"
+)
+_KNOWN_LABELS_SQL = f"SELECT line_id, label_available_date AS known_at, is_defective FROM ({common.JOINED_EVENTS_SQL}) WHERE is_defective IS NOT NULL"
+TRAINING_SET_MULTI_LOOKUP_SQL = (
+    f"SELECT t.*, f.labels_known_30d, f.known_defect_rate_30d FROM ({TRAINING_DATASET_BUILD_SQL}) t ASOF LEFT JOIN ("
+    "SELECT DISTINCT line_id, known_at, count(*) OVER recent AS labels_known_30d, avg(is_defective) OVER recent AS known_defect_rate_30d "
+    f"FROM ({_KNOWN_LABELS_SQL}) WINDOW recent AS (PARTITION BY line_id ORDER BY known_at "
+    "RANGE BETWEEN INTERVAL '29 days 23:59:59.999999' PRECEDING AND CURRENT ROW)) f ON t.line_id = f.line_id AND t.timestamp >= f.known_at"
+)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,9 +109,52 @@ def label_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _known_bounds(spark: SparkSession, root: str) -> list[int]:
+    """Arrival times, in microseconds, up to which the spine table has been extended."""
+    try:
+        return sorted(r[0] for r in spark.read.parquet(os.path.join(root, "extended")).select("known").collect())
+    except AnalysisException:  # no table yet
+        return []
+
+
+def extend_spine(spark: SparkSession, inspections: DataFrame, labels: DataFrame, root: str) -> DataFrame:
+    """Add what newly arrived clean rows bring to the spine table below ``root`` and return the table.
+
+    Rows with a label never change, so they are appended: new inspections with any label, and
+    earlier ones with new labels. Inspections still without a label are kept apart and replaced.
+    An extension counts once its record is written, so a stopped run is simply repeated.
+    """
+    bounds = _known_bounds(spark, root)
+    before, newest = (bounds or [-1])[-1], max(f.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0 for f in (inspections, labels))
+
+    def folder(table: str, known: int) -> str:
+        return os.path.join(root, table, f"known={known}")
+
+    if newest > before:
+        arrived = F.unix_micros("arrived_at")
+        new_inspections, new_labels = (f.where((arrived > before) & (arrived <= newest)) for f in (inspections, labels))
+        joined = join_events(new_inspections, labels.where(arrived <= newest))
+        if bounds:
+            waiting = spark.read.parquet(folder("unlabelled", before))
+            first = new_labels.agg(F.min(P.LABEL_TIME)).first()[0]
+            # Only inspections that a new label can reach are read again.
+            in_reach = inspections.where((arrived <= before) & (F.col(P.INSPECTION_TIME) >= F.lit(first) - F.make_dt_interval(F.lit(P.JOIN_HORIZON_DAYS))))
+            joined = joined.union(join_events(in_reach, new_labels).where(F.col(P.LABEL_TIME).isNotNull()))
+            joined = joined.union(join_events(waiting, new_labels).where(F.col(P.LABEL_TIME).isNull()))
+        labelled = F.col(P.LABEL_TIME).isNotNull()
+        spine_of(joined.where(labelled)).write.mode("overwrite").parquet(folder("labelled", newest))
+        joined.where(~labelled).drop(*P.LABEL_COLUMNS).write.mode("overwrite").parquet(folder("unlabelled", newest))
+        spark.range(1).write.mode("overwrite").parquet(folder("extended", newest))
+        bounds.append(newest)
+    waiting = spark.read.parquet(folder("unlabelled", bounds[-1]))
+    labelled = spark.read.parquet(*[folder("labelled", known) for known in bounds])
+    return labelled.unionByName(waiting.select(*[c for c in P.SPINE_COLUMNS if c not in P.LABEL_COLUMNS]), allowMissingColumns=True)
+
+
 def gold_defect_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spine projected from the joined events (batch form)."""
-    return spine_of(joined_events(spark, data_dir))
+    """The spine table, extended by the rows that arrived since the last run."""
+    root = common.workspace(spark, data_dir, "gold", "spine")
+    return extend_spine(spark, common.clean_inspections(spark, data_dir), common.clean_labels(spark, data_dir), root)
 
 
 # Expected-result SQL (DuckDB) for the tests: the same results stated directly.

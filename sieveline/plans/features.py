@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sieveline import presets as P
-from sieveline.operators.rolling import HOUR_MS, RollingAggregate, ratio_or_default, rolling_aggregates
+from sieveline.operators.rolling import HOUR_MS, RollingAggregate, ratio_or_default, rolling_aggregates, trailing_outcomes
 from sieveline.operators import snapshots
 from sieveline.plans import common, events
 
@@ -113,6 +113,19 @@ def feature_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FEEDBACK_DAYS = 30
+FEEDBACK_COLUMNS = ("labels_known_30d", "known_defect_rate_30d")
+
+
+def write_line_feedback(spark: SparkSession, data_dir: str, events_df: DataFrame) -> DataFrame:
+    """Write, per line and time at which a label became known, the labels known in the last 30 days and their defect rate."""
+    known = trailing_outcomes(events_df.where(F.col(P.LABEL).isNotNull()), P.LINE, P.LABEL_TIME, F.col(P.LABEL) == 1, FEEDBACK_DAYS)
+    count, rate = FEEDBACK_COLUMNS
+    path = common.run_folder(spark, data_dir, "gold", "line_feedback")
+    known.select(P.LINE, P.LABEL_TIME, F.col("n_rows").alias(count), (F.col("n_positive") / F.col("n_rows")).alias(rate)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def latest_rows(features: DataFrame) -> DataFrame:
     """Each machine's feature row with the greatest timestamp."""
     return snapshots.merge_latest(None, features, P.MACHINE, P.INSPECTION_TIME)

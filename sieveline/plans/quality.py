@@ -3,8 +3,7 @@
 The validation jobs append the rows landed since their last run to one table,
 partitioned by the quarantine flag: the ``quarantined=false`` folder is the clean
 table and the ``quarantined=true`` folder the quarantine table, so both outputs
-come from a single scan. Per-rule pass counts are taken from the committed rows,
-so no stop can lose them, and saved beside the table.
+come from a single scan. Per-rule counts of the added rows are saved beside the table.
 """
 
 from __future__ import annotations
@@ -35,9 +34,9 @@ def _validate_landed(
     source = ingest.file_or_folder(table_path(data_dir, table))
     validate.validate_stream(spark, source, raw, rules, (time_column,), sink, os.path.join(folder, "checkpoint"))
     parsed = [T.StructField(f.name, T.TimestampType()) if f.name == time_column else f for f in raw]
-    rows = spark.read.schema(validate.silver_schema(T.StructType(parsed))).parquet(sink)
-    quality.rule_counts(rows, rules, feed).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "rule_counts"))
-    return rows
+    schema = validate.silver_schema(T.StructType(parsed))
+    validate.count_rules(spark, sink, schema, rules, feed, os.path.join(folder, "rule_counts"), os.path.join(folder, "rule_counts_checkpoint"))
+    return spark.read.schema(schema).parquet(sink)
 
 
 def silver_inspections_validate(spark: SparkSession, data_dir: str) -> DataFrame:

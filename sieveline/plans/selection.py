@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sieveline import presets as P
-from sieveline.operators import metrics, splits, training
+from sieveline.operators import metrics, snapshots, splits, training
 from sieveline.operators.training import LogisticParams
-from sieveline.plans import common, datasets, evaluation
+from sieveline.plans import common, datasets, evaluation, inference
 from sieveline.plans import training as jobs
 
 log = logging.getLogger(__name__)
@@ -179,6 +179,33 @@ def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "metric string, train_value double, validation_value double, gap double")
 
 
+def latest_version_training(
+    spark: SparkSession, data_dir: str, version: int | None = None, params: LogisticParams = jobs.DEFAULT_PARAMS
+) -> DataFrame:
+    """Train on a training-set version by arrival, by default the newest, and measure on its test split.
+
+    The threshold is the best one on validation. The model is saved under its version's
+    number. Returns one row; an unknown version or an empty split is an error.
+    """
+    root = datasets.versions_by_arrival(spark, data_dir)
+    version = snapshots.resolve_version(spark, root, version)
+    bounds = datasets.version_bounds(spark, root, version)
+    split_df = splits.assign_splits(snapshots.read_version(spark, root, version), P.INSPECTION_TIME, bounds)
+    counts = splits.require_nonempty(split_df)
+    fitted = jobs.fit(splits.mode_union(split_df, "train"), params, os.path.join(root, "models", jobs.fit_name("train", params, version)))
+    threshold = inference.validation_threshold(spark, fitted.model, split_df)
+    scored = training.score(fitted.model, splits.single_split(split_df, "test"), fitted.roles, threshold)
+    test = evaluate_scores(spark, scored.select("split", P.LABEL, SCORE, "prediction"), ["split"]).first()
+    periods = (bounds.train_start, bounds.train_end, bounds.validation_end)
+    test_end = snapshots.manifest_row(spark, root, version)["max_date"]
+    measured = (threshold, test["auc_pr"], test["auc_roc"], test["weighted_f1"])
+    return spark.createDataFrame(
+        [(version, *periods, test_end, *(counts[s] for s in splits.SPLITS), *measured)],
+        "dataset_version bigint, train_start date, train_end date, validation_end date, test_end date, n_train bigint, "
+        "n_validation bigint, n_test bigint, threshold double, test_auc_pr double, test_auc_roc double, test_f1 double",
+    )
+
+
 # ---------------------------------------------------------------- grid search
 
 
@@ -447,7 +474,11 @@ def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 BASELINE_EXTRA = "prediction bigint, prob_defective double, model_version bigint, inference_timestamp timestamp"
 
 
-BASELINE_HISTORY = "model_version bigint, threshold double, test_auc_pr double, n_rows bigint, published_at timestamp"
+# ``test_auc_pr`` is the challenger's, which had not seen the test rows; the metrics of the published scores follow it.
+BASELINE_HISTORY = (
+    "model_version bigint, threshold double, in_sample boolean, test_auc_pr double, auc_pr double, auc_roc double, f1 double, "
+    "n_rows bigint, published_at timestamp"
+)
 
 
 def baseline_root(spark: SparkSession, data_dir: str) -> str:
@@ -469,25 +500,21 @@ def publish_baseline(
     versions: DataFrame,
     root: str,
     test_auc_pr: float | None,
+    in_sample: bool = True,
 ) -> DataFrame:
     """Overwrite the monitoring baseline with the scored test rows and record the promoted model.
 
     The model gets the number after the highest one that the registry or an
-    earlier promotion used.
+    earlier promotion used. ``in_sample`` says that the model was fitted on the test rows too.
     """
     used = versions.select("model_version").union(baseline_history(spark, root).select("model_version"))
     model_version = (used.agg(F.max("model_version")).first()[0] or 0) + 1
-    scored = training.score(fitted.model, test, fitted.roles, fitted.params.threshold)
     path = os.path.join(root, "rows")
-    scored.select(
-        *datasets.TRAINING_COLUMNS,
-        "prediction",
-        "prob_defective",
-        F.lit(model_version).cast("bigint").alias("model_version"),
-        F.current_timestamp().alias("inference_timestamp"),
-    ).write.mode("overwrite").parquet(path)
+    inference.score_for_inference(test, fitted.model, fitted.params.threshold, model_version).write.mode("overwrite").parquet(path)
     baseline = spark.read.parquet(path)
-    published = (model_version, fitted.params.threshold, test_auc_pr, baseline.count(), dt.datetime.now(dt.timezone.utc))
+    found = evaluate_scores(spark, baseline, ["model_version"]).first()
+    measured = (test_auc_pr, found["auc_pr"], found["auc_roc"], found["weighted_f1"], found["n_rows"])
+    published = (model_version, fitted.params.threshold, in_sample, *measured, dt.datetime.now(dt.timezone.utc))
     spark.createDataFrame([published], BASELINE_HISTORY).coalesce(1).write.mode("append").parquet(os.path.join(root, "history"))
     return baseline
 

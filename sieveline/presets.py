@@ -101,6 +101,7 @@ LABEL_TIME = "label_available_date"
 LABEL = "is_defective"
 UNIT = "unit_id"
 MACHINE = "machine_id"
+LINE = "line_id"
 JOIN_HORIZON_DAYS = 35
 
 # Inspection columns after validation, in feed order (timestamp parsed).

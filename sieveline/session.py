@@ -32,7 +32,7 @@ def storage_root(spark: SparkSession) -> str:
 # Version of the table and checkpoint layout below the storage root. It changes
 # whenever a stage's tables or checkpoints change shape, so a stream never
 # resumes from a checkpoint written for another layout.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:

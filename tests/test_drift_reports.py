@@ -11,7 +11,7 @@ def test_psi_against_hand_computation(spark):
     # Ten rows all in bin 0 at baseline, ten rows all in bin 1 in the current period.
     base = spark.createDataFrame([("f", 0, 10)], "feature string, bin int, n long")
     cur = spark.createDataFrame([("f", "2024-01", 1, 10)], "feature string, period string, bin int, n long")
-    row = drift.psi(spark, cur, ["feature"], "period", base, 10).first()
+    row = drift.psi(cur, ["feature"], "period", base, 10).first()
     high, low = 10.5 / 15, 0.5 / 15
     assert row["n_rows"] == 10
     assert row["psi"] == pytest.approx(2 * (high - low) * math.log(high / low))
@@ -21,7 +21,7 @@ def test_psi_is_zero_for_the_same_distribution(spark):
     counts = [("f", b, n) for b, n in enumerate([3, 0, 7, 1, 0, 0, 2, 0, 0, 5])]
     base = spark.createDataFrame(counts, "feature string, bin int, n long")
     cur = spark.createDataFrame([(f, "p", b, n) for f, b, n in counts], "feature string, period string, bin int, n long")
-    assert drift.psi(spark, cur, ["feature"], "period", base, 10).first()["psi"] == pytest.approx(0.0, abs=1e-12)
+    assert drift.psi(cur, ["feature"], "period", base, 10).first()["psi"] == pytest.approx(0.0, abs=1e-12)
 
 
 def test_bin_edges_are_left_closed_or_right_closed(spark):

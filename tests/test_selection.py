@@ -43,6 +43,10 @@ def test_a_promotion_overwrites_the_baseline_and_numbers_models_apart(spark, sf_
         versions += [r[0] for r in baseline.select("model_version").distinct().collect()]
     registered = spark.read.parquet(os.path.join(sf_small, "model_versions.parquet")).agg(F.max("model_version")).first()[0]
     assert versions == [registered + 1, registered + 2]
+    record = selection.baseline_history(spark, selection.baseline_root(spark, sf_small)).orderBy("model_version").collect()[-1]
+    found = selection.evaluate_scores(spark, baseline, ["model_version"]).first()
+    assert (record["in_sample"], record["threshold"], record["test_auc_pr"], record["n_rows"]) == (True, 0.5, 0.4, baseline.count())
+    assert (record["auc_pr"], record["auc_roc"], record["f1"]) == pytest.approx((found["auc_pr"], found["auc_roc"], found["weighted_f1"]))
     assert selection.monitoring_baseline(spark, sf_small, Row(promote=False, challenger_auc_pr=0.4)).count() == 0
 
 

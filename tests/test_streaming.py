@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sieveline import presets as P
 from sieveline.plans import common, events, etl
-from sieveline.streaming import ingest, joins
+from sieveline.streaming import ingest, joins, validate
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -110,7 +110,36 @@ def test_rule_counts_and_dropped_rows_are_on_record_after_a_refresh(spark, sf_sm
     etl.etl_daily_refresh(spark, sf_small)
     lay = etl.layout(spark, sf_small)
     rows = spark.read.parquet(os.path.join(sf_small, "inspections.parquet")).count()
-    counts = etl.rule_counts(spark, lay).where("feed = 'inspections'").collect()
+    counts = validate.rule_totals(spark, common.INSPECTION_RULES, "inspections", lay.table("silver", "rule_counts", "inspections")).collect()
     assert len(counts) == len(common.INSPECTION_RULES) and all(r["passed"] + r["failed"] == rows for r in counts)
     report = etl.watermark_report(spark, lay)
     assert report.agg(F.sum("inspection_rows")).first()[0] == common.clean_inspections(spark, sf_small).count()
+
+
+def test_rules_are_counted_once_over_new_rows_only(spark, tmp_path):
+    table, sink, ckpt = (str(tmp_path / p) for p in ("table", "sink", "ckpt"))
+    schema = etl.parsed_schema(P.RAW_LABEL_SCHEMA, P.LABEL_TIME)
+
+    def count(*labels: int | None) -> dict[str, tuple[int, int]]:
+        if labels:
+            rows = spark.createDataFrame([("U", x) for x in labels], "unit_id string, is_defective long")
+            rows.withColumn(P.LABEL_TIME, F.when(F.col("is_defective") == 1, F.lit(T0))).coalesce(1).write.mode("append").parquet(table)
+        totals = validate.count_rules(spark, table, schema, common.LABEL_RULES, "labels", sink, ckpt)
+        return {r["rule"]: (r["passed"], r["failed"]) for r in totals.collect()}
+
+    first = count(1, 0, 5, None)
+    assert first == {"valid_lbl_unit_id": (4, 0), "valid_defect_flag": (2, 2), "valid_lbl_date": (1, 3)}
+    assert count() == first and spark.read.parquet(sink).count() == 3
+    assert count(1) == {"valid_lbl_unit_id": (5, 0), "valid_defect_flag": (3, 2), "valid_lbl_date": (2, 3)}
+
+
+def test_the_spine_table_grows_by_new_rows_and_equals_the_join(spark, sf_small, tmp_path):
+    inspections, labels = common.clean_inspections(spark, sf_small), common.clean_labels(spark, sf_small)
+    root, sizes = str(tmp_path / "spine"), []
+    for cutoff in ("2022-01-01", "2024-01-01", "2024-01-01", "2030-01-01"):
+        known = [f.where(F.col("arrived_at") < cutoff) for f in (inspections, labels)]
+        spine, expected = events.extend_spine(spark, *known, root), events.spine_of(events.join_events(*known))
+        assert spine.columns == expected.columns
+        assert spine.exceptAll(expected).count() == expected.exceptAll(spine).count() == 0
+        sizes.append(len(list((tmp_path / "spine" / "labelled").glob("known=*"))))
+    assert sizes == [1, 2, 2, 3]
