@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from sieveline.llm import packing, token_files
+from sieveline.llm import packing, token_files, tokens
 from sieveline.llm.tokens import TextEncoder
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 TEXTS = [
     "", " ", "a  b", "a   b c", "a\n\n b", "a \n b\n  c", " x ", "\t\n  q ", "it's 's a’s  1 234 !!　x", "é é ́ x",
-    "a\x1c b \x1cc", "tail\n", "The quick brown fox, the QUICK brown fox. " * 40,
+    "a\x1c b \x1cc", "wow!! 5%%% b's, c'; d?'s %% e*** #f f# g%\n%h é$ x&.;:", "tail\n", "x\n" * 3000 + "\n\ny", "one\n two\nthree,\nfour", "z,\n" * 2000 + "z", "The quick brown fox, the QUICK brown fox. " * 40,
 ]
 
 
@@ -30,6 +30,16 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert encoder.encode(TEXTS[::-1]) == expected[::-1]
 
 
+def test_pieces_outlive_a_full_memory_while_they_are_used(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 40)
+    encoder, made = TextEncoder(path(FILES[0])), []
+    monkeypatch.setattr(encoder._pieces, "_make", lambda piece: made.append(piece) or b"0000")
+    for i in range(30):
+        encoder.encode([f"a often word{i} other{i}"])
+        assert len(encoder._pieces) <= 25
+    assert made.count("often") == 1 and len(made) == 61
+
+
 def docs(spark):
     rows = [(100 - i, t) for i, t in enumerate(TEXTS)] + [(3, None), (3, None), (7, "word " * 5000)]
     return spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as part", "'x' as start").repartition(4), rows
