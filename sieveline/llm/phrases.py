@@ -31,8 +31,7 @@ WORD_ENDS = SPACES | BREAKS
 _FOLD = np.where(np.arange(256) == 9, 32, LOWER).astype(np.uint8)  # a tab separates words like a space
 
 BURST = 4096  # phrases in a hash table
-MOST_PHRASES = 400_000  # in a task's trie (about 200 bytes each)
-SLICE_BYTES = 4 << 20
+MOST_PHRASES = 300_000  # in a task's trie (about 200 bytes each)
 FILTER_BITS = 1 << 26
 NO_LANGUAGE = "und"
 PARTS = 64  # of a language, each ranked by itself first
@@ -82,11 +81,14 @@ class PhraseTrie:
         for size, lang, digit in sorted(subtrees, reverse=True):
             if self.size <= most:
                 break
-            run = sorted((value & 0xFFFFFFFF, phrase, value >> 32) for table in _tables(self._roots[lang][digit]) for phrase, value in table.items())
+            run: dict[bytes, int] = {}
+            for table in _tables(self._roots[lang][digit]):
+                run.update(table)
             self._roots[lang][digit] = None
             self.size -= size
-            path, phrase, n = zip(*run)
-            yield _run(lang, path, phrase, n)
+            phrases = sorted(run)
+            values = np.fromiter(map(run.__getitem__, phrases), np.int64, size)
+            yield _run(lang, values & 0xFFFFFFFF, phrases, values >> 32)
 
 
 def _tables(below: list | dict | None) -> Iterator[dict[bytes, int]]:
@@ -97,8 +99,8 @@ def _tables(below: list | dict | None) -> Iterator[dict[bytes, int]]:
         yield below
 
 
-def _run(lang: str, path: tuple, phrase: tuple, n: tuple) -> pa.RecordBatch:
-    columns = [pa.array([lang] * len(n), pa.string()), pa.array(path, pa.int64()), pa.array(phrase, pa.string()), pa.array(n, pa.int64())]
+def _run(lang: str, path: np.ndarray, phrases: list[bytes | None], n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(lang, len(n)), pa.array(path), pa.array(phrases, pa.string()), pa.array(n)]
     return pa.RecordBatch.from_arrays(columns, ["lang", "path", "phrase", "n"])
 
 
@@ -121,7 +123,7 @@ def _count(docs: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, totals = PhraseTrie(), {}
         for batch in batches:
-            for part in slices(batch, most=SLICE_BYTES):
+            for part in slices(batch):
                 data, offsets = utf8(part.column("text"))
                 data = _FOLD[data]
                 found, langs = words(data, offsets, WORD_ENDS), _lang_hashes(part.column("lang"))
@@ -151,7 +153,7 @@ def _count(docs: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame
                     yield from trie.spill(MOST_PHRASES // 2)
         yield from trie.spill()
         if size == 1:
-            yield from (_run(lang, (0,), (None,), (n,)) for lang, n in totals.items())
+            yield from (_run(lang, np.array([0]), [None], np.array([n])) for lang, n in totals.items())
 
     runs = docs.mapInArrow(run, "lang string, path long, phrase string, n long")
     return runs.repartition("path").groupBy("path", "lang", "phrase").agg(F.sum("n").alias("n")).drop("path")

@@ -76,8 +76,8 @@ def test_trie_bursts_spills_sorted_runs_and_loses_nothing(monkeypatch):
     assert trie.size == 0
     found = Counter()
     for run in runs:
-        order = list(zip(run.column("path").to_pylist(), run.column("phrase").to_pylist()))
-        assert order == sorted(order)
+        order = run.column("phrase").to_pylist()
+        assert order == sorted(order) and len({path >> 24 for path in run.column("path").to_pylist()}) == 1
         for row in run.to_pylist():
             found[row["lang"], row["phrase"]] += row["n"]
     assert found == expected
