@@ -24,12 +24,17 @@ from sieveline.sources.tables import table_path
 from sieveline.streaming import ingest, validate
 
 
+def feed_folder(spark: SparkSession, data_dir: str, feed: str) -> str:
+    """Where a feed's validated table, rule counts and checkpoints lie."""
+    return common.workspace(spark, data_dir, "silver", feed)
+
+
 def _validate_landed(
     spark: SparkSession, data_dir: str, table: str, feed: str, raw: T.StructType, rules: Sequence[Rule], time_column: str
 ) -> DataFrame:
     """Validate the files of ``table`` not seen yet; return every row validated so far with its flag."""
     use_utc(spark)
-    folder = common.workspace(spark, data_dir, "silver", feed)
+    folder = feed_folder(spark, data_dir, feed)
     sink = os.path.join(folder, "validated")
     source = ingest.file_or_folder(table_path(data_dir, table))
     validate.validate_stream(spark, source, raw, rules, (time_column,), sink, os.path.join(folder, "checkpoint"))
