@@ -1,14 +1,16 @@
 """Near-duplicate groups by b-bit MinHash, with every link confirmed on full shingle sets.
 
-1. Each text becomes a set of hashed word shingles and a MinHash signature.
-   Texts with equal sets form one class, and only its smallest id goes on.
-2. Bands of minima propose candidates: texts that share a band are in one
-   candidate group, however the group hangs together.
-3. Inside a group, the low bits of the minima are packed into a few machine words.
-   Counting equal entries, corrected for chance agreement, estimates each pair's
-   similarity. Likely pairs are confirmed on their full sets, best first, and
-   only while the two texts are not connected yet.
-4. Large groups are dealt into tiles, and each pair of tiles is a task of its
+1. Each text becomes a set of hashed word shingles and a MinHash signature, whose
+   low bits are packed into a few machine words. Texts with equal sets form one
+   class, and only its smallest id goes on.
+2. Bands of minima propose candidates: two texts are compared only if they share a band.
+3. Every text is first compared with the smallest id of each of its bands. That is
+   linear work, and it connects most groups of near copies.
+4. What is left are bands whose texts are not all connected. There, equal entries of
+   the packed signatures, corrected for chance agreement, estimate the similarity of
+   texts from different groups. Only texts with a likely partner are read again and
+   confirmed on their full sets, best pairs first, while the two are not connected yet.
+5. Large bands are dealt into tiles, and each pair of tiles is a task of its
    own. A task returns one link per text at most, never all pairs.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sieveline.llm.common import cut_lineage, slices, with_small_side
 from sieveline.llm.components import connected_components
-from sieveline.llm.words import LOWER, mix, utf8, words
+from sieveline.llm.words import LOWER, mix, per_row, utf8, words
 
 HASHES = 128  # minima in a signature
 MOST_ROWS = 5  # minima in a band; fewer where the threshold is below 0.8
@@ -32,6 +34,7 @@ KEPT_BITS = 4
 # Standard errors that an estimate may lie below the threshold.
 SLACK = 5
 TILE = 1000  # texts in a tile
+SIGNATURE_TILE = 8000  # packed signatures in a tile
 
 _ODD = np.random.default_rng(125).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -101,37 +104,59 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def link_texts(column: pa.Array, width: int, percent: int) -> np.ndarray:
-    """For each text, the first text that it is connected to by pairs of at least ``percent`` similarity."""
+def similar_to(hashes: np.ndarray, bounds: np.ndarray, hub: int, percent: int) -> np.ndarray:
+    """Which rows' sets of hashes are at least ``percent`` similar to that of row ``hub``."""
+    order, starts = distinct(hashes, bounds)
+    values, sizes = hashes[order], np.diff(starts)
+    common = per_row(np.isin(values, values[starts[hub] : starts[hub + 1]]), starts)
+    return 100 * common >= percent * (sizes + sizes[hub] - common)
+
+
+def least_estimate(percent: int) -> float:
+    """An estimate below this is no pair of ``percent`` similarity."""
+    target = percent / 100
+    return target - SLACK * np.sqrt(max(target * (1 - target), 0.01) / HASHES)
+
+
+def likely_pairs(packed: np.ndarray, group: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row, the later rows of other groups that may be similar, and their estimates. Rows are in order of group."""
+    ends, least = np.searchsorted(group, group, "right"), least_estimate(percent)
+    for i in range(np.searchsorted(group, group[-1]) if len(group) else 0):
+        found = estimate(packed[i], packed[ends[i] :])
+        j = np.flatnonzero(found >= least)
+        if len(j):
+            yield i, j + ends[i], found[j]
+
+
+def link_texts(column: pa.Array, known: np.ndarray, width: int, percent: int) -> np.ndarray:
+    """For each text, the first text that it is connected to by pairs of at least ``percent`` similarity.
+
+    Texts of one ``known`` group are connected already; texts are in order of group.
+    """
     hashes, bounds = shingles(column, width)
     packed = pack_low_bits(minima(hashes, bounds))
     order, starts = distinct(hashes, bounds)
     sets = np.split(hashes[order], starts[1:-1])
-    n, target = len(sets), percent / 100
-    least = target - SLACK * np.sqrt(max(target * (1 - target), 0.01) / HASHES)
-    pairs = []
-    for i in range(n - 1):
-        likely = estimate(packed[i], packed[i + 1 :])
-        j = np.flatnonzero(likely >= least)
-        pairs.append(np.c_[np.full(len(j), i), j + i + 1, -likely[j] * 1e6].astype(np.int32))
+    pairs = [np.c_[np.full(len(j), i), j, -found * 1e6].astype(np.int32) for i, j, found in likely_pairs(packed, known, percent)]
     pairs = np.concatenate(pairs) if pairs else np.zeros((0, 3), np.int32)
     pairs = pairs[np.argsort(pairs[:, 2], kind="stable")]
-    group = np.arange(n)
+    group = np.searchsorted(known, known)
+    some = 2 * len(sets)
     while len(pairs):
         # Twice as many pairs as texts at a time; what got connected meanwhile needs no check.
-        for i, j, _ in pairs[: 2 * n].tolist():
+        for i, j, _ in pairs[:some].tolist():
             if group[i] != group[j]:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
                     a, b = sorted((group[i], group[j]))
                     group[group == b] = a
-        pairs = pairs[2 * n :]
+        pairs = pairs[some:]
         pairs = pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]
     return group
 
 
 def signatures(docs: DataFrame, width: int, in_band: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit key of the shingle set (``set_a``, ``set_b``) and the keys of bands of ``in_band`` minima."""
+    """``doc_id``, ``n_shingles``, a 128-bit key of the shingle set (``set_a``, ``set_b``), the packed signature and the keys of bands of ``in_band`` minima."""
     n_bands = HASHES // in_band
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,24 +169,91 @@ def signatures(docs: DataFrame, width: int, in_band: int) -> DataFrame:
                     total = np.zeros(len(first) + 1, np.uint64)
                     np.cumsum(mix(hashes[first] + salt), out=total[1:])
                     sums.append(pa.array((total[starts[1:]] - total[starts[:-1]]).view(np.int64)))
-                signature = minima(hashes, bounds).astype(np.uint64)
+                signature = minima(hashes, bounds)
+                spoken = np.r_[0, np.cumsum(np.diff(bounds) > 0)]
+                low = pack_low_bits(signature)
+                at = pa.py_buffer((spoken * (HASHES * KEPT_BITS // 8)).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, at, pa.py_buffer(low)])
+                signature = signature.astype(np.uint64)
                 keys = np.tile(np.arange(n_bands, dtype=np.uint64), (len(signature), 1))
                 for r in range(in_band):
                     keys = mix(keys * _STEP + signature[:, r : n_bands * in_band : in_band])
-                ends = np.r_[0, np.cumsum(np.diff(bounds) > 0)] * n_bands
-                bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(starts)), *sums, bands], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                bands = pa.ListArray.from_arrays(pa.array(spoken * n_bands, pa.int32()), pa.array(keys.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(starts)), *sums, packed, bands], ["doc_id", "n_shingles", "set_a", "set_b", "packed", "bands"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, packed binary, bands array<long>")
 
 
-def _candidate_groups(classes: DataFrame) -> DataFrame:
-    """``doc_id``, its candidate group and the number of tiles of that group."""
+def band_members(classes: DataFrame) -> DataFrame:
+    """``doc_id``, ``band`` and the band's smallest ``doc_id`` (``hub``) for every band that several texts share."""
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = cut_lineage(banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other")).where("b != other").drop("other"))
-    groups = cut_lineage(connected_components(with_small_side(banded, shared, ["band"], "inner").select(F.col("doc_id").alias("a"), "b")))
-    tiles = cut_lineage(groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")))
-    return cut_lineage(with_small_side(groups, tiles, ["component"], "inner").withColumnRenamed("node", "doc_id"))
+    shared = cut_lineage(banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("other")).where("hub != other").drop("other"))
+    return cut_lineage(with_small_side(banded, shared, ["band"], "inner"))
+
+
+def link_to_hubs(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between texts and the hubs of their bands; a hub's many texts are dealt over tasks."""
+    pairs = cut_lineage(members.where("doc_id != hub").select("hub", "doc_id").distinct())
+    parts = cut_lineage(pairs.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts")))
+    dealt = with_small_side(pairs, parts, ["hub"], "inner").select("hub", "doc_id", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
+    hubs = parts.select("hub", F.col("hub").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = cut_lineage(dealt.union(hubs))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, hub = table.column("doc_id").to_numpy(), table.column("hub")[0].as_py()
+        hashes, bounds = shingles(table.column("text").combine_chunks(), width)
+        linked = np.zeros(len(ids), bool)
+        for row in np.flatnonzero(ids == hub):
+            linked |= similar_to(hashes, bounds, row, percent)
+        return pa.table({"a": ids[linked], "b": np.full(linked.sum(), hub)})
+
+    return with_small_side(texts, dealt, ["doc_id"], "inner").groupBy("hub", "part").applyInArrow(compare, "a long, b long")
+
+
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    """Deal each band's rows into ``tiles`` and copy them to every pair of tiles (``first``, ``second``) they belong to."""
+    rows = rows.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
+    rows = rows.withColumn("other", F.explode(others))
+    return rows.withColumns({"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}).drop("tile", "other", "tiles")
+
+
+def unsettled(members: DataFrame, classes: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """``band``, ``doc_id`` and ``known`` group of texts that may be similar to a text of another group in the same band."""
+    groups = known.select(F.col("node").alias("doc_id"), F.col("component").alias("known"))
+    labelled = with_small_side(members.drop("hub"), groups, ["doc_id"], "left").withColumn("known", F.coalesce("known", "doc_id"))
+    same = [F.bit_xor(F.xxhash64("doc_id", F.lit(salt))).alias(f"same_{salt}") for salt in (1, 2)]
+    bands = labelled.groupBy("band").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.count("*").alias("n"), *same)
+    # Bands of the very same texts need one comparison.
+    bands = bands.where("low != high").groupBy("low", "high", "n", "same_1", "same_2").agg(F.min("band").alias("band"))
+    bands = cut_lineage(bands.select("band", F.ceil(F.col("n") / SIGNATURE_TILE).cast("int").alias("tiles")))
+    rows = cut_lineage(with_small_side(labelled, bands, ["band"], "inner")).join(classes.select("doc_id", "packed"), "doc_id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.select(["band", "doc_id", "known", "packed"]).sort_by("known")
+        packed = np.frombuffer(b"".join(table.column("packed").to_pylist()), np.uint64).reshape(len(table), -1)
+        likely = np.zeros(len(table), bool)
+        for i, j, _ in likely_pairs(packed, table.column("known").to_numpy(), percent):
+            likely[i] = likely[j] = True
+        return table.drop_columns("packed").filter(pa.array(likely))
+
+    found = _in_tiles(rows).groupBy("band", "first", "second").applyInArrow(compare, "band long, doc_id long, known long")
+    return cut_lineage(found.distinct())
+
+
+def link_rest(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the ``unsettled`` texts of each band, confirmed on their full sets."""
+    tiles = cut_lineage(rows.groupBy("band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")))
+    dealt = cut_lineage(_in_tiles(with_small_side(rows, tiles, ["band"], "inner")))
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("known", "ascending"), ("doc_id", "ascending")])
+        ids = table.column("doc_id").to_numpy()
+        group = link_texts(table.column("text").combine_chunks(), table.column("known").to_numpy(), width, percent)
+        moved = group != np.arange(len(group))
+        return pa.table({"a": ids[moved], "b": ids[group[moved]]})
+
+    return with_small_side(texts, dealt, ["doc_id"], "inner").groupBy("band", "first", "second").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -175,27 +267,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = cut_lineage(signatures(texts, width, band_rows(percent)))
     spoken = signed.where("n_shingles > 0 and doc_id is not null")
-    classes = cut_lineage(spoken.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"), F.first("bands").alias("bands")))
-    candidates = _candidate_groups(classes)
-
-    tile = F.pmod(F.xxhash64("doc_id"), "tiles").cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
-    dealt = with_small_side(texts, candidates, ["doc_id"], "inner").withColumn("tile", tile)
-    dealt = dealt.withColumn("other", F.explode(others)).select(
-        "component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "doc_id", "text"
-    )
-
-    def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id").combine_chunks()
-        ids, group = table.column("doc_id").to_numpy(), link_texts(table.column("text").chunk(0), width, percent)
-        moved = group != np.arange(len(group))
-        return pa.table({"a": ids[moved], "b": ids[group[moved]]})
-
-    links = dealt.groupBy("component", "first", "second").applyInArrow(link, "a long, b long")
-    merged = connected_components(links)
+    one = [F.first(c).alias(c) for c in ("packed", "bands")]
+    classes = cut_lineage(spoken.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"), *one))
+    members = band_members(classes)
+    known = cut_lineage(connected_components(link_to_hubs(members, texts, width, percent)))
+    rest = link_rest(unsettled(members, classes, known, percent), texts, width, percent)
+    merged = connected_components(known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
     grouped = classes.join(merged, classes["doc_id"] == merged["node"], "left").where("members > 1 or component is not null")
     grouped = cut_lineage(grouped.select("set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id")))
-    rows = with_small_side(signed.drop("bands"), grouped, ["set_a", "set_b"], "left")
+    rows = with_small_side(signed.drop("packed", "bands"), grouped, ["set_a", "set_b"], "left")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     return rows.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(own, "doc_id")).alias("component_id"))
 

@@ -42,6 +42,7 @@ def test_groups_match_brute_force_in_tiles_too(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as component", "0 as tiles").repartition(3)
     for width, percent, tile in ((3, 85, 1000), (3, 85, 5), (5, 80, 1000)):
         monkeypatch.setattr(nd, "TILE", tile)
+        monkeypatch.setattr(nd, "SIGNATURE_TILE", 2 * tile)
         found = {r["doc_id"]: r["component_id"] for r in nd.near_duplicates(docs, width, percent).collect()}
         assert found == brute_groups(rows, width, percent)
     kept = nd.drop_near_duplicates(docs, 5, 80)
@@ -58,6 +59,35 @@ def test_pairs_at_a_low_threshold_are_found(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(120)}
 
 
+def test_texts_of_one_template_are_not_all_compared(spark):
+    """Made-up pages that share three fifths of their words: bands chain them together, but none is a near copy."""
+    rng = random.Random(9)
+    template = [f"t{i}" for i in range(90)]
+    rows = [(i, " ".join(template + [f"w{rng.randrange(10**6)}" for _ in range(60)])) for i in range(600)]
+    rows += [(600 + i, rows[i][1] + " more") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = nd.signatures(docs, 3, 5).select("doc_id", "packed", "bands")
+    members = nd.band_members(classes)
+    assert members.select("doc_id").distinct().count() > 300
+    known = connected_components(nd.link_to_hubs(members, docs, 3, 85))
+    assert nd.unsettled(members, classes, known, 85).select("doc_id").distinct().count() < 100
+    groups = {r["doc_id"]: r["component_id"] for r in nd.near_duplicates(docs, 3, 85).collect()}
+    assert groups == {i: i % 600 for i in range(603)}
+
+
+def test_links_that_no_hub_has_are_found(spark):
+    """Made-up texts: 0 is similar to neither 1 nor 2, which are near copies of each other and share bands with it."""
+    base = [f"w{i}" for i in range(200)]
+    rows = []
+    for family in range(30):
+        own = [f"f{family}{w}" for w in base]
+        left, right = own[:160] + [f"f{family}x{i}" for i in range(40)], own
+        rows += [(3 * family, " ".join(left)), (3 * family + 1, " ".join(right)), (3 * family + 2, " ".join(right[:-4]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in nd.near_duplicates(docs, 3, 85).collect()}
+    assert found == brute_groups(rows, 3, 85)
+
+
 def test_bands_fit_the_threshold():
     assert [nd.band_rows(p) for p in (100, 85, 80, 70, 60, 50, 8)] == [5, 5, 5, 3, 3, 2, 1]
     with pytest.raises(ValueError):
