@@ -105,7 +105,8 @@ def mix_sources(docs: DataFrame, weights: Iterable[int] = (3, 1, 2), budget: flo
     name, of = free_name(docs, "mix"), free_name(docs, "plan")
     plan = plan.select(F.struct(*plan.columns).alias(of))
     plan = F.broadcast(plan) if plan.count() <= BROADCAST_ROWS else plan
-    same = (F.col(f"{name}.source_key") == F.col(f"{of}.source_key")) & (F.col(f"{name}.size_class") == F.col(f"{of}.size_class"))
+    # Neither side is ever null; a plain comparison would add a null check that counts every text's words again.
+    same = F.col(f"{name}.source_key").eqNullSafe(F.col(f"{of}.source_key")) & F.col(f"{name}.size_class").eqNullSafe(F.col(f"{of}.size_class"))
     again = (F.col(f"{name}.bucket") <= F.col(f"{of}.last_bucket")).cast("int")
     repeats = (F.col(f"{of}.whole") + again).cast("int").alias("repeats")
     joined = _measured(docs, name, seed).join(plan, same)
