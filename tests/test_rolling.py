@@ -5,7 +5,7 @@ import random
 import pytest
 
 from sieveline.operators.rolling import HOUR_MS, RollingAggregate, rolling_aggregates
-from sieveline.plans import events, features
+from sieveline.plans import common, events, features
 
 from sqlcheck import assert_same_rows
 
@@ -111,6 +111,23 @@ def test_frame_must_divide_the_bucket(spark):
         rolling_aggregates(df, "k", "t", (RollingAggregate("n", "count", "v", 7 * HOUR_MS),))
 
 
+def test_feature_tasks_follow_the_rows(spark, monkeypatch):
+    schema = "machine_id string, timestamp timestamp, unit_id string, vibration_mm_s double, tool_wear_pct double, temperature_celsius double, cycle_time_s double"
+    rows = spark.createDataFrame([("M", _at(o * 60_000), "U", 1.0, 1.0, 1.0, 1.0) for o in range(300)], schema)
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 10)
+    tasks = common.tasks_for(rows)
+    assert tasks >= 30
+    for collapse in (False, True):
+        assert features.machine_features(rows, collapse).rdd.getNumPartitions() == tasks
+
+
+def test_rows_without_a_time_are_kept_once(spark):
+    df = spark.createDataFrame([("M", None, 1.0), ("M", _at(0), 1.0), (None, _at(0), 2.0), (None, _at(10), 3.0)], "k string, t timestamp, v double")
+    out = rolling_aggregates(df, "k", "t", AGGS, keep=("v",), partitions=3).orderBy("v").collect()
+    assert [(r["k"], r["t"] is None, r["v"]) for r in out if r["v"] > 1] == [(None, False, 2.0), (None, False, 3.0)]
+    assert len(out) == 4 and out[-1]["avg"] == 2.0
+
+
 def test_machine_features_match_brute_force_sql(spark, sf_small, duck):
     assert_same_rows(features.gold_machine_aggregations(spark, sf_small), duck, features.MACHINE_FEATURES_SQL)
 
