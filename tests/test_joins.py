@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sieveline.operators import joins
-from sieveline.plans import events
+from sieveline.plans import common, datasets, events, features
 
 from sqlcheck import assert_same_rows
 
@@ -64,6 +64,15 @@ def test_asof_golden_case_never_fills_from_older_rows(spark):
     assert [r["x"] for r in out] == [None, 1.5, 1.5, None, None]
 
 
+def test_point_in_time_tasks_follow_the_rows(spark, monkeypatch):
+    spine = spark.createDataFrame([("M", T0 + dt.timedelta(hours=h)) for h in range(300)], "machine_id string, timestamp timestamp")
+    table = spark.createDataFrame([], features.FEATURE_SCHEMA)
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 10)
+    tasks = common.tasks_for(spine)
+    assert tasks >= 30
+    assert datasets.point_in_time_rows(spine, table).rdd.getNumPartitions() == tasks
+
+
 def test_asof_carries_rows_across_buckets_and_keys(spark):
     feats = spark.createDataFrame(
         [("M", T0, 1.0), ("M", T0 + dt.timedelta(days=3, hours=5), 2.0), ("N", T0 + dt.timedelta(days=1), 9.0)],
