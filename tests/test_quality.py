@@ -87,3 +87,14 @@ def test_validation_adds_newly_landed_files_once(spark, sf_small, tmp_path):
         assert validated.count() == total
     expected = quality.validate(spark.read.parquet(landed), common.LABEL_RULES, (P.LABEL_TIME,)).select(*validated.columns)
     assert validated.exceptAll(expected).isEmpty() and expected.exceptAll(validated).isEmpty()
+
+
+def test_reading_a_feed_keeps_its_rules_compiled_unless_a_limit_is_named(spark, sf_small):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(limit)
+    common.inspections(spark, sf_small)
+    assert spark.conf.get(limit) == "8000"
+    spark.conf.set(limit, "9000")
+    common.labels(spark, sf_small)
+    assert spark.conf.get(limit) == "9000"
+    spark.conf.unset(limit)
