@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -45,6 +46,13 @@ GRID_SCHEMA = (
 )
 
 
+def written_scores(spark: SparkSession, scored: DataFrame, folder: str) -> DataFrame:
+    """Write scored rows to a new folder below ``folder``: the metrics read them several times, the models score them once."""
+    path = os.path.join(folder, "scores", f"run={uuid.uuid4().hex}")
+    scored.write.parquet(path)
+    return spark.read.schema(scored.schema).parquet(path)
+
+
 def evaluate_scores(spark: SparkSession, scored: DataFrame, group: list[str]) -> DataFrame:
     """Every headline metric per group of scored rows, in one grouped pass per metric family."""
     aucs = metrics.auc(metrics.score_points(scored, group, SCORE, P.LABEL), group)
@@ -170,7 +178,8 @@ def generalization_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = jobs.fit_mode(spark, data_dir, "train")
     scored = training.score(
         fitted.model, splits.mode_union(split_df, "train_val"), fitted.roles, fitted.params.threshold
-    )
+    ).select("split", P.LABEL, SCORE)
+    scored = written_scores(spark, scored, os.path.dirname(fitted.path))
     aucs = {r["split"]: r for r in metrics.auc(metrics.score_points(scored, ["split"], SCORE, P.LABEL), ["split"]).collect()}
     rows = []
     for metric in ("auc_pr", "auc_roc"):
@@ -195,7 +204,8 @@ def latest_version_training(
     fitted = jobs.fit(splits.mode_union(split_df, "train"), params, os.path.join(root, "models", jobs.fit_name("train", params, version)))
     threshold = inference.validation_threshold(spark, fitted.model, split_df)
     scored = training.score(fitted.model, splits.single_split(split_df, "test"), fitted.roles, threshold)
-    test = evaluate_scores(spark, scored.select("split", P.LABEL, SCORE, "prediction"), ["split"]).first()
+    scored = written_scores(spark, scored.select("split", P.LABEL, SCORE, "prediction"), os.path.join(root, "tests"))
+    test = evaluate_scores(spark, scored, ["split"]).first()
     periods = (bounds.train_start, bounds.train_end, bounds.validation_end)
     test_end = snapshots.manifest_row(spark, root, version)["max_date"]
     measured = (threshold, test["auc_pr"], test["auc_roc"], test["weighted_f1"])
@@ -258,6 +268,7 @@ def grid_search(spark: SparkSession, split_df: DataFrame, folder: str, grid=GRID
         scored = scored_parts[0]
         for part in scored_parts[1:]:
             scored = scored.unionByName(part)
+        scored = written_scores(spark, scored, folder)
         summary = {(r["grid_index"], r["split"]): r for r in evaluate_scores(spark, scored, ["grid_index", "split"]).collect()}
     finally:
         prepared_train.unpersist()
@@ -405,6 +416,7 @@ def promotion(
                 F.lit("champion").alias("who"), P.LABEL, SCORE
             )
         )
+    scored = written_scores(spark, scored, folder)
     aucs = {r["who"]: r for r in metrics.auc(metrics.score_points(scored, ["who"], SCORE, P.LABEL), ["who"]).collect()}
     chall_pr = aucs["challenger"]["auc_pr"]
     champ_pr = aucs["champion"]["auc_pr"] if "champion" in aucs else None

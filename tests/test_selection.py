@@ -19,6 +19,10 @@ def test_grid_metrics_equal_a_recomputation_from_the_saved_points(spark, sf_smal
     results = {r.grid_index: r for r in selection.grid_search(spark, split_df, folder, grid=grid, parallelism=2).collect()}
     assert set(results) == {0, 1} and all(r.status == "ok" for r in results.values())
 
+    # The metrics read written scores, so each model scores a row once.
+    written = spark.read.parquet(os.path.join(folder, "scores", "*"))
+    assert written.count() == 2 * split_df.where("split != 'test'").count()
+
     train = splits.mode_union(split_df, "train")
     roles = jobs.roles_for(train)
     prep = training.fit_preprocessing(splits.with_class_weights(train, P.LABEL, jobs.WEIGHT), roles)
