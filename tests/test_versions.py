@@ -19,6 +19,21 @@ def test_bag_difference_counts_copies_and_matches_null_and_nan(spark):
     assert rows == {("a", "1.0"): (1, 1, 0), (None, "nan"): (1, 0, 1), ("b", "None"): (1, 0, 0), ("A", "1.0"): (0, 1, 0), ("c", "0.0"): (0, 0, 1)}
 
 
+def test_a_fingerprint_tells_rows_apart_as_grouping_does(spark):
+    same = [[(0.0, "a", None), (-0.0, "a", None)], [(math.nan, None, "a"), (float("nan"), None, "a")]]
+    apart = [(0.0, None, "a"), (None, "a", None), (None, None, "a"), (0.0, "a", "a"), (0.0, "aa", None), (None, None, None)]
+    rows = [(str(i), *r) for i, r in enumerate([*same[0], *same[1], *apart])]
+    df = spark.createDataFrame(rows, "i string, x double, k string, l string")
+    found = {int(r["i"]): tuple(r["f"]) for r in df.select("i", snapshots.row_fingerprint(["x", "k", "l"]).alias("f")).collect()}
+    assert found[0] == found[1] and found[2] == found[3]
+    assert len(set(found.values())) == len(rows) - 2
+
+
+def test_only_fingerprints_of_two_versions_are_shuffled(spark, sf_small):
+    plan = datasets.training_version_diff(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(" in line and P.UNIT in line.split("functions=")[0]]
+
+
 def test_versions_by_arrival_are_built_once_and_compared(spark, sf_small, duck):
     diff = datasets.training_version_diff(spark, sf_small)
     assert_same_rows(diff, duck, datasets.TRAINING_VERSION_DIFF_SQL)
