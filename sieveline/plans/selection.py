@@ -397,13 +397,14 @@ def promotion(
         champion_params = LogisticParams(
             champ_row["reg_param"], champ_row["elastic_net_param"], int(champ_row["max_iter"]), champ_row["decision_threshold"]
         )
-    # The two refits are independent and run at once.
+    preprocessing = training.fit_preprocessing(train_val, jobs.roles_for(train_val))
+    # The two refits share only the preprocessing and run at once.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        challenger_job = pool.submit(jobs.fit, train_val, params, os.path.join(folder, "challenger"))
+        challenger_job = pool.submit(jobs.fit, train_val, params, os.path.join(folder, "challenger"), preprocessing.copy())
         champion_job = (
             None
             if champion_params is None
-            else pool.submit(jobs.fit, train_val, champion_params, os.path.join(folder, "champion"))
+            else pool.submit(jobs.fit, train_val, champion_params, os.path.join(folder, "champion"), preprocessing.copy())
         )
         challenger = challenger_job.result()
         champion = None if champion_job is None else champion_job.result()

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sieveline import presets as P
 from sieveline.operators import metrics, snapshots, splits, training
 from sieveline.operators.training import LogisticParams
-from sieveline.plans import datasets, selection
+from sieveline.plans import common, datasets, selection
 from sieveline.plans import training as jobs
 
 
@@ -65,3 +66,17 @@ def test_a_later_version_trains_on_its_rolling_windows(spark, sf_small, tmp_path
     assert fitted.train_rows.agg(F.min(F.to_date(P.INSPECTION_TIME))).first()[0] >= window.train_start
     assert fitted.train_rows.count() == splits.mode_union(datasets.rolling_splits(spark, root, 1), "train").count()
     assert "v1_train" in fitted.path
+
+
+def test_the_refits_of_a_promotion_share_one_preprocessing(spark, sf_small, tmp_path, monkeypatch):
+    split_df = jobs.split_rows(spark, sf_small)
+    train_val = splits.mode_union(split_df, "train_val")
+    params = LogisticParams(0.1, 0.0, 5)
+    alone = jobs.fit(train_val, params, str(tmp_path / "alone"))
+    fits, fit_preprocessing = [], training.fit_preprocessing
+    monkeypatch.setattr(training, "fit_preprocessing", lambda *args: fits.append(args) or fit_preprocessing(*args))
+    results = spark.createDataFrame([(0, 0.1, 0.0, 5, "ok", *[0.5] * 10)], selection.GRID_SCHEMA)
+    decision = selection.promotion(spark, split_df, results, common.model_versions(spark, sf_small), str(tmp_path)).first()
+    assert len(fits) == 1 and decision["champion_auc_pr"] is not None
+    challenger = PipelineModel.load(str(tmp_path / "challenger"))
+    assert challenger.stages[-1].coefficients.toArray() == pytest.approx(alone.regression.coefficients.toArray(), abs=1e-9)
