@@ -2,8 +2,10 @@ import datetime as dt
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
+from sieveline.operators import rolling
 from sieveline.operators.rolling import HOUR_MS, RollingAggregate, rolling_aggregates
 from sieveline.plans import common, events, features
 
@@ -128,6 +130,21 @@ def test_rows_without_a_time_are_kept_once(spark):
     assert len(out) == 4 and out[-1]["avg"] == 2.0
 
 
+def test_results_do_not_depend_on_the_order_of_arrival(spark):
+    instant = [("M", _at(0), v) for v in (0.1, 0.2, 0.3)]
+    found = set()
+    for rows in (instant, instant[::-1], instant[1:] + instant[:1]):
+        df = spark.createDataFrame([*rows, ("M", _at(1000), 9.0)], "k string, t timestamp, v double").coalesce(1)
+        found.add(tuple(rolling_aggregates(df, "k", "t", AGGS, keep=("v",)).where("v = 9").first()))
+    assert len(found) == 1
+
+
+def test_groups_larger_than_a_batch_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(rolling, "ROWS_AT_ONCE", 10)
+    rows = [pa.record_batch({"__group": pa.array(g, pa.int64())}) for g in ([1] * 8, [1] * 8, [1] * 8 + [2], [3] * 12, [4])]
+    assert [sorted(set(t["__group"].to_pylist())) for t in rolling._whole_groups(iter(rows))] == [[1, 2], [3, 4]]
+
+
 def test_machine_features_match_brute_force_sql(spark, sf_small, duck):
     assert_same_rows(features.gold_machine_aggregations(spark, sf_small), duck, features.MACHINE_FEATURES_SQL)
 

@@ -24,6 +24,7 @@ def test_imputer_indexer_encoder_and_variance_golden(spark):
     unseen = spark.createDataFrame([(1.0, "zzz", 0.0), (1.0, None, 0.0)], "x double, cat string, z double")
     encoded = PipelineModel(stages=prep.stages[:3]).transform(unseen).select("cat_ohe").collect()
     assert all(r[0].size == 4 and r[0][3] == 1.0 for r in encoded)
+    assert len(training.fit_preprocessing(df, roles, n_stages=3).stages) == 3
 
 
 def test_variance_threshold_is_strict(spark):
